@@ -39,7 +39,8 @@ def star_join(fact: DataFrame, dim: DataFrame, fk: str, pk: str,
     """
     if not isinstance(attributes, Mapping):
         attributes = {a: a for a in attributes}
-    side = one_row_per_key(dim.select(pk, *set(attributes.values())), pk)
+    sources = list(dict.fromkeys(attributes.values()))
+    side = one_row_per_key(dim.select(pk, *sources), pk)
     side = side.select(F.col(pk).alias("_dim_key"),
                        *[F.col(src).alias(out) for out, src in attributes.items()])
     side = broadcast_if_small(side, max_broadcast_rows)
