@@ -241,6 +241,35 @@ def gps_pickup_grid_density(spark: SparkSession, source_dir: str) -> DataFrame:
     return cells.groupBy("year", "lon_cell", "lat_cell").agg(F.count(F.lit(1)).alias("trips"))
 
 
+def _merge(spark: SparkSession, source_dir: str, options) -> Lakehouse:
+    """Merge all landed zone files batch by batch, then rerun (which merges nothing)."""
+    from taxilake.plans import incremental
+    src = Sources(spark, source_dir)
+    lake = _lake(spark)
+    lines, deliveries = src.zone_lines(), src.deliveries()
+    incremental.merge_new_files(lake, lines, deliveries, options)
+    incremental.merge_new_files(lake, lines, deliveries, options)
+    return lake
+
+
+def silver_trips_merge(spark: SparkSession, source_dir: str) -> DataFrame:
+    from taxilake.plans.incremental import MergeOptions
+    lake = _merge(spark, source_dir, MergeOptions())
+    return lake.read(SILVER_LAYER, "silver_trips").select(*silver.SILVER_COLUMNS)
+
+
+def dim_datetime_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
+    from taxilake.plans.incremental import MergeOptions
+    lake = _merge(spark, source_dir, MergeOptions(update_time_dimension=True))
+    return lake.read(GOLD_LAYER, "dim_datetime").select(*gold.DIM_DATETIME_COLUMNS)
+
+
+def fact_trips_incremental_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    from taxilake.plans.incremental import MergeOptions
+    lake = _merge(spark, source_dir, MergeOptions(refresh_fact=True))
+    return lake.read(GOLD_LAYER, "fact_trips").select(*gold.FACT_COLUMNS)
+
+
 # gold ---------------------------------------------------------------------------
 
 def dim_datetime(spark: SparkSession, source_dir: str) -> DataFrame:

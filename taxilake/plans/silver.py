@@ -111,6 +111,17 @@ UNIFIED_SCHEMA = StructType([
     StructField("improvement_surcharge", DoubleType()),
     StructField("congestion_surcharge", DoubleType()), StructField("total_amount", DoubleType()),
 ])
+SILVER_SCHEMA = StructType([
+    StructField(c, KIND_TYPES[k], True) for c, k in (
+        ("trip_id", "string"), ("vendor_id", "int"), ("pickup_datetime", "timestamp"),
+        ("dropoff_datetime", "timestamp"), ("trip_duration_min", "double"),
+        ("passenger_count", "int"), ("trip_distance", "double"), ("ratecode_id", "int"),
+        ("store_and_fwd_flag", "string"), ("payment_type", "int"), ("pu_location_id", "int"),
+        ("do_location_id", "int"), ("fare_amount", "double"), ("extra", "double"),
+        ("mta_tax", "double"), ("tip_amount", "double"), ("tolls_amount", "double"),
+        ("improvement_surcharge", "double"), ("congestion_surcharge", "double"),
+        ("total_amount", "double"))
+])
 UNIFIED_COLUMNS = (
     "trip_id", "vendor_id", "schema_version", "pickup_datetime", "dropoff_datetime",
     "trip_duration_min", "passenger_count", "trip_distance", "ratecode_id",
