@@ -51,6 +51,17 @@ def cast_columns(df: DataFrame, spec: Mapping[str, tuple[str, str]],
     return df.select(*cols)
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Compute ``df``'s columns once per row before later filters use them.
+
+    Catalyst pushes filters below projections by substituting the projected
+    expressions, so a filter on a parsed column would parse the raw text
+    again for every predicate that mentions it. Passing the row through a
+    one-row ``inline`` keeps the filters above the parse.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(c) for c in df.columns]))))
+
+
 def conform_schema(df: DataFrame, target: StructType, mapping: Mapping[str, str] | None = None,
                    constants: Mapping[str, object] | None = None) -> DataFrame:
     """Select ``target``'s columns in order from ``df``.

@@ -18,7 +18,8 @@ from taxilake.functions.codes import map_codes
 from taxilake.functions.keys import as_hash_text, content_hash
 from taxilake.functions.parsing import parse_time
 from taxilake.operators import clean
-from taxilake.operators.conform import cast_columns, conform_schema, typed, union_generations
+from taxilake.operators.conform import (cast_columns, conform_schema, evaluate_once, typed,
+                                        union_generations)
 from taxilake.sources.layouts import GPS, ZONE
 
 # Pickup years kept by each silver table.
@@ -186,9 +187,9 @@ def silver_candidates(bronze_v2: DataFrame, strict_times: bool = False) -> DataF
     the silver columns but may hold a trip more than once.
     """
     keyed = bronze_v2.withColumn("trip_id", raw_trip_key("VendorID", TRIP_KEY_PARTS, ZONE_TYPES))
-    typed = cast_columns(keyed.withColumn("vendor_raw", F.col("VendorID")), ZONE_TYPES,
-                         strict=("pickup_datetime", "dropoff_datetime") if strict_times else (),
-                         keep=("trip_id", "vendor_raw"))
+    typed = evaluate_once(cast_columns(
+        keyed, ZONE_TYPES, keep=("trip_id",),
+        strict=("pickup_datetime", "dropoff_datetime") if strict_times else ()))
     valid = clean.filter_valid_interval(typed, "pickup_datetime", "dropoff_datetime",
                                         SILVER_YEARS)
     repaired = repair_measures(valid)
@@ -232,7 +233,7 @@ def conform_zone(bronze_v2: DataFrame) -> DataFrame:
 
 def silver_trips_unified(bronze_v1: DataFrame, bronze_v2: DataFrame) -> DataFrame:
     """Both layouts, 2009-2019, conformed; repeats kept, no caps or defaults."""
-    both = union_generations(conform_gps(bronze_v1), conform_zone(bronze_v2))
+    both = evaluate_once(union_generations(conform_gps(bronze_v1), conform_zone(bronze_v2)))
     valid = clean.filter_valid_interval(both, "pickup_datetime", "dropoff_datetime",
                                         UNIFIED_YEARS)
     return repair_measures(valid).select(*UNIFIED_COLUMNS)
