@@ -195,3 +195,26 @@ def loaded_file_counts(lake: Lakehouse, deliveries: DataFrame) -> DataFrame:
     return (out.join(counts, "source_file", "left")
             .select("source_file", "folder",
                     F.coalesce("rows_loaded", F.lit(0)).cast("long").alias("rows_loaded")))
+
+
+# delivered CSV files ------------------------------------------------------------------
+
+def load_csv_deliveries(lake: Lakehouse, paths, layout: Layout,
+                        at: datetime | None = None) -> DataFrame:
+    """Load delivered CSV files into ``<bronze table>_csv``, keeping malformed lines.
+
+    Fields are bound by position; a line with too few or too many fields
+    keeps its whole raw text in ``_corrupt_record`` instead of being padded or
+    truncated silently. The parsed lines are stored before anything filters
+    on the corrupt column, as Spark requires for that column.
+    """
+    from taxilake.sources.readers import CORRUPT_COLUMN, csv_scan_raw
+    scanned = csv_scan_raw(lake.spark, paths, layout, with_source_file=True, corrupt_column=True)
+    rows = audit_stamp(scanned.select("source_file", *layout.fields, CORRUPT_COLUMN), layout, at)
+    return lake.write(rows, BRONZE_LAYER, f"{layout.bronze_table}_csv")
+
+
+def malformed_lines(bronze_csv: DataFrame) -> DataFrame:
+    """Stored lines whose field count did not match their layout."""
+    from taxilake.sources.readers import CORRUPT_COLUMN
+    return bronze_csv.where(F.col(CORRUPT_COLUMN).isNotNull())
