@@ -32,10 +32,13 @@ def one_row_per_key(dim: DataFrame, key: str) -> DataFrame:
 
 def star_join(fact: DataFrame, dim: DataFrame, fk: str, pk: str,
               attributes: Mapping[str, str] | Sequence[str],
-              max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+              max_broadcast_rows: int = BROADCAST_MAX_ROWS,
+              known_small: bool = False) -> DataFrame:
     """Attach ``attributes`` of ``dim`` along ``fact.fk = dim.pk``.
 
     ``attributes`` maps output names to dimension columns (a list keeps names).
+    ``known_small`` marks a dimension whose size is fixed in code (literal
+    rows), which is broadcast without counting it first.
     """
     if not isinstance(attributes, Mapping):
         attributes = {a: a for a in attributes}
@@ -43,7 +46,7 @@ def star_join(fact: DataFrame, dim: DataFrame, fk: str, pk: str,
     side = one_row_per_key(dim.select(pk, *sources), pk)
     side = side.select(F.col(pk).alias("_dim_key"),
                        *[F.col(src).alias(out) for out, src in attributes.items()])
-    side = broadcast_if_small(side, max_broadcast_rows)
+    side = F.broadcast(side) if known_small else broadcast_if_small(side, max_broadcast_rows)
     return fact.join(side, F.col(fk) == F.col("_dim_key"), "left").drop("_dim_key")
 
 
@@ -54,9 +57,13 @@ def role_playing_join(fact: DataFrame, dim: DataFrame, pk: str,
 
     Attribute ``name`` of role ``pu`` is written ``pu_name``.
     """
+    sources = list(dict.fromkeys(attributes.values()))
+    side = one_row_per_key(dim.select(pk, *sources), pk)
+    small = side.limit(max_broadcast_rows + 1).count() <= max_broadcast_rows
     out = fact
     for prefix, fk in roles.items():
-        out = star_join(out, dim, fk, pk,
-                        {f"{prefix}_{name}": src for name, src in attributes.items()},
-                        max_broadcast_rows)
+        role = side.select(F.col(pk).alias("_dim_key"),
+                           *[F.col(src).alias(f"{prefix}_{name}") for name, src in attributes.items()])
+        role = F.broadcast(role) if small else role
+        out = out.join(role, F.col(fk) == F.col("_dim_key"), "left").drop("_dim_key")
     return out

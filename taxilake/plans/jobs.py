@@ -182,10 +182,9 @@ def silver_trips_unified(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = pipeline(spark, source_dir)
     lake = _lake(spark)
-    stored = lake.write(p.silver, SILVER_LAYER, "silver_trips")
-    return write_quality_report(lake, {"silver_trips": stored}, suites.SILVER_SUITE)
+    p = pipeline(spark, source_dir).store_silver(lake)
+    return write_quality_report(lake, {"silver_trips": p.silver}, suites.SILVER_SUITE)
 
 
 def write_quality_report(lake: Lakehouse, tables, suite) -> DataFrame:
@@ -340,14 +339,17 @@ def star_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def gold_dimension_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = pipeline(spark, source_dir)
-    return write_quality_report(_lake(spark), p.dims(), suites.DIMENSION_SUITE)
+    lake = _lake(spark)
+    p = pipeline(spark, source_dir).store_silver(lake)
+    return write_quality_report(lake, p.dims(), suites.DIMENSION_SUITE)
 
 
 def fact_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = pipeline(spark, source_dir)
+    """The fact's suite: row-level checks in one scan, then uniqueness."""
+    lake = _lake(spark)
+    p = pipeline(spark, source_dir).store_silver(lake)
     tables = {"fact_trips": p.fact, **p.dims()}
-    return write_quality_report(_lake(spark), tables, suites.FACT_SUITE)
+    return write_quality_report(lake, tables, suites.FACT_SUITE)
 
 
 def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -492,20 +494,20 @@ def approx_distinct_trips_by_day(spark: SparkSession, source_dir: str) -> DataFr
 
 
 def unknown_member_usage(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir).store_silver(_lake(spark))
     return reports.unknown_member_usage(p.fact_rows, p.dim_vendor, p.dim_payment,
                                         p.dim_location, p.dim_datetime)
 
 
 def orphan_key_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir).store_silver(_lake(spark))
     return reports.orphan_key_report(p.fact_rows, p.dim_vendor, p.dim_payment,
                                      p.dim_location, p.dim_datetime)
 
 
 def trip_funnel_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per typed pickup year: raw rows, silver rows and fact rows."""
-    p = pipeline(spark, source_dir)
+    p = pipeline(spark, source_dir).store_silver(_lake(spark))
     b = p.typed_zone.groupBy(F.year("pickup_datetime").alias("year")) \
         .agg(F.count(F.lit(1)).alias("bronze_rows"))
     s = p.silver.groupBy(F.year("pickup_datetime").alias("year")) \

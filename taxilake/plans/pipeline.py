@@ -28,12 +28,25 @@ class Sources:
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}.parquet"
 
+    def spread(self, df: DataFrame) -> DataFrame:
+        """Spread rows over the cluster's cores when the scan yields fewer splits.
+
+        A landed file stored as a single row group is read by one task; the
+        parsing that follows is CPU-heavy, so such input is redistributed
+        round-robin. Large inputs already have more splits than cores and
+        are left as read.
+        """
+        cores = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < cores:
+            return df.repartition(cores)
+        return df
+
     def zone_lines(self) -> DataFrame:
         """Zone-folder lines bound to the zone layout, with ``source_file``."""
-        return read_landed(self.spark, self.path("trips_zone"), ZONE)
+        return self.spread(read_landed(self.spark, self.path("trips_zone"), ZONE))
 
     def gps_lines(self) -> DataFrame:
-        return read_landed(self.spark, self.path("trips_gps"), GPS)
+        return self.spread(read_landed(self.spark, self.path("trips_gps"), GPS))
 
     def deliveries(self) -> DataFrame:
         d = read_table(self.spark, self.path("deliveries"))
@@ -115,6 +128,17 @@ class Pipeline:
     def star(self) -> DataFrame:
         return self.star_of(self.fact).select(*gold.STAR_COLUMNS)
 
+    def store_silver(self, lake, layer: str = "silver", table: str = "silver_trips") -> "Pipeline":
+        """Write silver once and build everything after it from the stored table.
+
+        Jobs that read silver more than once (a fact and a dimension, or a
+        suite's several scans) then parse the raw lines a single time.
+        """
+        self.__dict__["silver"] = lake.write(self.silver, layer, table)
+        for name in ("dim_datetime", "fact_rows", "fact", "star_rows", "star"):
+            self.__dict__.pop(name, None)
+        return self
+
     def dims(self) -> dict[str, DataFrame]:
         return {"dim_datetime": self.dim_datetime, "dim_vendor": self.dim_vendor,
                 "dim_payment": self.dim_payment, "dim_location": self.dim_location}

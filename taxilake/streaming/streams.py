@@ -2,9 +2,10 @@
 
 Delivered files land in a folder as Parquet files of raw lines (``source_file``
 plus the 18 zone-layout fields, all text). Each stream reads with a fixed
-schema, one file per micro-batch (``maxFilesPerTrigger=1``), so files are
-processed in the order they land (Spark orders new files by modification
-time). Progress is kept in a checkpoint folder: a stopped stream restarted
+schema; streams fed by the landing folder take one file per micro-batch
+(``maxFilesPerTrigger=1``), so files are processed in the order they land
+(Spark orders new files by modification time), while streams fed by another
+stream's table take its new files in bounded batches. Progress is kept in a checkpoint folder: a stopped stream restarted
 on the same checkpoint resumes where it stopped, with file sinks committing
 each batch exactly once.
 
@@ -34,12 +35,16 @@ LANDED_SCHEMA = StructType([StructField("source_file", StringType(), True),
                             *ZONE.schema.fields])
 # Files older than this relative to the newest are still picked up.
 MAX_FILE_AGE = "36500d"
+# Downstream streams read the files of an upstream table sink in bounded
+# batches; order across those files does not matter to them.
+DOWNSTREAM_FILES_PER_BATCH = 1000
 WATERMARK_DAYS = 3
 WINDOW = "15 minutes"
 
 
-def _read_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
+def _read_files(spark: SparkSession, path: str, schema: StructType,
+                files_per_batch: int = 1) -> DataFrame:
+    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("maxFileAge", MAX_FILE_AGE).parquet(path))
 
 
@@ -74,7 +79,7 @@ def silver_stream(spark: SparkSession, bronze_table: str, table: str, checkpoint
     state store, so a repeat is dropped however late it arrives. At large
     scale run it on the RocksDB state store provider.
     """
-    bronze = _read_files(spark, bronze_table, BRONZE_STREAM_SCHEMA)
+    bronze = _read_files(spark, bronze_table, BRONZE_STREAM_SCHEMA, DOWNSTREAM_FILES_PER_BATCH)
     rows = silver.silver_candidates(bronze.select(*ZONE.fields)).dropDuplicates(["trip_id"])
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table))
@@ -108,7 +113,7 @@ def pickups_per_15min_stream(spark: SparkSession, silver_table: str,
     No watermark: every trip counts however late its file lands; the window
     state is bounded by the number of windows, not by trips.
     """
-    trips = _read_files(spark, silver_table, silver.SILVER_SCHEMA)
+    trips = _read_files(spark, silver_table, silver.SILVER_SCHEMA, DOWNSTREAM_FILES_PER_BATCH)
     zones = broadcast_if_small(one_row_per_key(
         locations.select("location_id", F.col("borough").alias("pu_borough")), "location_id"))
     joined = trips.join(zones, trips["pu_location_id"] == zones["location_id"], "left")
