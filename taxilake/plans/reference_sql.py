@@ -422,6 +422,199 @@ SELECT 'bronze_v1' AS table_name, (SELECT count(*) FROM trips_gps) AS row_count,
 UNION ALL SELECT 'bronze_v2', (SELECT count(*) FROM trips_zone), 22
 UNION ALL SELECT 'total', (SELECT count(*) FROM trips_gps) + (SELECT count(*) FROM trips_zone), NULL"""
 
+
+_GPS_TYPED = f"""
+gps_typed AS (
+  SELECT
+    md5(coalesce(vendor_id, '') || coalesce({_ttext(_ts('pickup_datetime'))}, '')
+        || coalesce({_ttext(_ts('dropoff_datetime'))}, '') || coalesce({_dtext(_dbl('trip_distance'))}, ''))
+      AS trip_id,
+    {_int('vendor_id')} AS vendor_id, 'v1_gps' AS schema_version,
+    {_ts('pickup_datetime')} AS pickup_datetime, {_ts('dropoff_datetime')} AS dropoff_datetime,
+    {_int('passenger_count')} AS passenger_count, {_dbl('trip_distance')} AS trip_distance,
+    {_int('rate_code')} AS ratecode_id, store_and_fwd_flag,
+    CASE upper(trim(payment_type, ' ')) WHEN 'CREDIT' THEN 1 WHEN 'CREDIT CARD' THEN 1
+      WHEN 'CASH' THEN 2 WHEN 'NO CHARGE' THEN 3 WHEN 'DISPUTE' THEN 4 ELSE 5 END AS payment_type,
+    CAST(NULL AS INTEGER) AS pu_location_id, CAST(NULL AS INTEGER) AS do_location_id,
+    {_dbl('pickup_longitude')} AS pickup_longitude, {_dbl('pickup_latitude')} AS pickup_latitude,
+    {_dbl('dropoff_longitude')} AS dropoff_longitude, {_dbl('dropoff_latitude')} AS dropoff_latitude,
+    {_dbl('fare_amount')} AS fare_amount, {_dbl('surcharge')} AS extra, {_dbl('mta_tax')} AS mta_tax,
+    {_dbl('tip_amount')} AS tip_amount, {_dbl('tolls_amount')} AS tolls_amount,
+    CAST(NULL AS DOUBLE) AS improvement_surcharge, CAST(NULL AS DOUBLE) AS congestion_surcharge,
+    {_dbl('total_amount')} AS total_amount
+  FROM trips_gps
+),
+zone_conformed AS (
+  SELECT
+    md5(coalesce(vendor_raw, '') || coalesce({_ttext('pickup_datetime')}, '')
+        || coalesce({_ttext('dropoff_datetime')}, '') || coalesce({_dtext('trip_distance')}, ''))
+      AS trip_id,
+    vendor_id, 'v2_locationid' AS schema_version, pickup_datetime, dropoff_datetime,
+    passenger_count, trip_distance, ratecode_id, store_and_fwd_flag, payment_type,
+    pu_location_id, do_location_id, CAST(NULL AS DOUBLE) AS pickup_longitude,
+    CAST(NULL AS DOUBLE) AS pickup_latitude, CAST(NULL AS DOUBLE) AS dropoff_longitude,
+    CAST(NULL AS DOUBLE) AS dropoff_latitude, fare_amount, extra, mta_tax, tip_amount,
+    tolls_amount, improvement_surcharge, congestion_surcharge, total_amount
+  FROM typed
+),
+unified AS (
+  SELECT trip_id, vendor_id, schema_version, pickup_datetime, dropoff_datetime,
+    round((epoch(dropoff_datetime) - epoch(pickup_datetime)) / 60.0, 2) AS trip_duration_min,
+    CASE WHEN passenger_count IS NULL THEN 1 WHEN passenger_count BETWEEN 1 AND 6
+         THEN passenger_count END AS passenger_count,
+    CASE WHEN trip_distance > 0 THEN trip_distance END AS trip_distance,
+    ratecode_id, store_and_fwd_flag, payment_type, pu_location_id, do_location_id,
+    pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude,
+    CASE WHEN fare_amount >= 0 THEN fare_amount END AS fare_amount,
+    CASE WHEN extra >= 0 THEN extra END AS extra,
+    CASE WHEN mta_tax >= 0 THEN mta_tax END AS mta_tax,
+    CASE WHEN tip_amount >= 0 THEN tip_amount END AS tip_amount,
+    CASE WHEN tolls_amount >= 0 THEN tolls_amount END AS tolls_amount,
+    improvement_surcharge, congestion_surcharge,
+    CASE WHEN total_amount >= 0 THEN total_amount END AS total_amount
+  FROM (SELECT * FROM gps_typed UNION ALL SELECT * FROM zone_conformed)
+  WHERE pickup_datetime IS NOT NULL AND dropoff_datetime IS NOT NULL
+    AND dropoff_datetime > pickup_datetime AND year(pickup_datetime) BETWEEN 2009 AND 2019
+)"""
+
+_WITH_ALL = _WITH.rstrip() + "," + _GPS_TYPED + "\n"
+
+SILVER_TRIPS_UNIFIED = _WITH_ALL + "SELECT * FROM unified"
+
+UNIFIED_TRIPS_BY_YEAR = _WITH_ALL + """
+SELECT CAST(year(pickup_datetime) AS INTEGER) AS year, schema_version, count(*) AS trips,
+  avg(trip_distance) AS avg_trip_distance, avg(total_amount) AS avg_total
+FROM unified GROUP BY 1, 2"""
+
+UNIFIED_PAYMENT_MIX_BY_YEAR = _WITH_ALL + """
+SELECT year, payment_type, trips, trips / sum(trips) OVER (PARTITION BY year) AS share
+FROM (SELECT CAST(year(pickup_datetime) AS INTEGER) AS year, payment_type, count(*) AS trips
+      FROM unified GROUP BY 1, 2)"""
+
+UNIFIED_SILVER_QUALITY_REPORT = _WITH_ALL + """
+SELECT 'silver_trips_unified' AS table_name, column_name, check_name, 'error' AS severity, failures,
+  CASE WHEN failures = 0 THEN 'pass' ELSE 'fail' END AS status
+FROM (
+  SELECT 'trip_id' AS column_name, 'not_null' AS check_name,
+    (SELECT count(*) FROM unified WHERE trip_id IS NULL) AS failures
+  UNION ALL SELECT 'vendor_id', 'not_null', (SELECT count(*) FROM unified WHERE vendor_id IS NULL)
+  UNION ALL SELECT 'pickup_datetime', 'not_null', (SELECT count(*) FROM unified WHERE pickup_datetime IS NULL)
+  UNION ALL SELECT 'dropoff_datetime', 'not_null', (SELECT count(*) FROM unified WHERE dropoff_datetime IS NULL)
+  UNION ALL SELECT 'pu_location_id', 'not_null', (SELECT count(*) FROM unified WHERE pu_location_id IS NULL)
+  UNION ALL SELECT 'do_location_id', 'not_null', (SELECT count(*) FROM unified WHERE do_location_id IS NULL)
+  UNION ALL SELECT 'trip_id', 'unique',
+    (SELECT count(*) FROM (SELECT trip_id FROM unified WHERE trip_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1))
+  UNION ALL SELECT 'vendor_id', 'accepted_values',
+    (SELECT count(DISTINCT vendor_id) FROM unified WHERE vendor_id NOT IN (1, 2))
+  UNION ALL SELECT 'passenger_count', 'accepted_values',
+    (SELECT count(DISTINCT passenger_count) FROM unified WHERE passenger_count NOT IN (1, 2, 3, 4, 5, 6))
+  UNION ALL SELECT 'payment_type', 'accepted_values',
+    (SELECT count(DISTINCT payment_type) FROM unified WHERE payment_type NOT IN (1, 2, 3, 4, 5))
+)"""
+
+GPS_PICKUP_GRID_DENSITY = f"""
+SELECT CAST(year(p) AS INTEGER) AS year,
+  CAST(floor(TRY_CAST(trim(pickup_longitude, ' ') AS DECIMAL(38, 12)) * 100) AS INTEGER) AS lon_cell,
+  CAST(floor(TRY_CAST(trim(pickup_latitude, ' ') AS DECIMAL(38, 12)) * 100) AS INTEGER) AS lat_cell,
+  count(*) AS trips
+FROM (SELECT {_ts('pickup_datetime')} AS p, {_ts('dropoff_datetime')} AS d,
+        {_dbl('pickup_longitude')} AS lon, {_dbl('pickup_latitude')} AS lat,
+        pickup_longitude, pickup_latitude FROM trips_gps)
+WHERE p IS NOT NULL AND d IS NOT NULL AND d > p AND year(p) BETWEEN 2009 AND 2019
+  AND lon IS NOT NULL AND lat IS NOT NULL AND NOT isnan(lon) AND NOT isnan(lat)
+  AND NOT (lon = 0 AND lat = 0)
+GROUP BY 1, 2, 3"""
+
+SILVER_REJECTS = _WITH + """
+SELECT r.reason, coalesce(c.n, 0) AS row_count FROM (VALUES
+  (0, 'missing_time'), (1, 'dropoff_not_after_pickup'), (2, 'year_out_of_range'),
+  (3, 'distance_out_of_range'), (4, 'total_out_of_range'), (5, 'duplicate')) r(ord, reason)
+LEFT JOIN (
+  SELECT reason, count(*) AS n FROM (
+    SELECT CASE WHEN pickup_datetime IS NULL OR dropoff_datetime IS NULL THEN 'missing_time'
+      WHEN NOT (dropoff_datetime > pickup_datetime) THEN 'dropoff_not_after_pickup'
+      WHEN NOT (year(pickup_datetime) BETWEEN 2016 AND 2019) THEN 'year_out_of_range'
+      WHEN CASE WHEN trip_distance > 0 THEN trip_distance END IS NULL
+        OR NOT (CASE WHEN trip_distance > 0 THEN trip_distance END <= 200) THEN 'distance_out_of_range'
+      WHEN CASE WHEN total_amount >= 0 THEN total_amount END IS NULL
+        OR NOT (CASE WHEN total_amount >= 0 THEN total_amount END BETWEEN 0 AND 1000) THEN 'total_out_of_range'
+    END AS reason FROM typed) WHERE reason IS NOT NULL GROUP BY 1
+  UNION ALL
+  SELECT 'duplicate', (SELECT count(*) FROM candidates) - (SELECT count(DISTINCT trip_id) FROM candidates)
+) c USING (reason)"""
+
+DUPLICATE_TRIP_REPORT = _WITH + f"""
+SELECT trip_id, sum(n) AS candidate_rows, count(*) AS distinct_rows FROM (
+  SELECT trip_id, {_SILVER_COLS}, count(*) AS n FROM candidates GROUP BY ALL)
+GROUP BY 1 HAVING sum(n) >= 2"""
+
+TRIP_KEY_COLLISIONS = f"""
+SELECT trip_id, count(*) AS variants, sum(n) AS row_count FROM (
+  SELECT trip_id, parts, count(*) AS n FROM (
+    SELECT md5(array_to_string(parts, '')) AS trip_id, parts FROM (
+      SELECT [coalesce(VendorID, ''), coalesce({_ttext(_ts('tpep_pickup_datetime'))}, ''),
+              coalesce({_ttext(_ts('tpep_dropoff_datetime'))}, ''),
+              coalesce({_dtext(_dbl('trip_distance'))}, ''),
+              coalesce(CAST({_int('payment_type')} AS VARCHAR), ''),
+              coalesce(CAST({_int('PULocationID')} AS VARCHAR), ''),
+              coalesce(CAST({_int('DOLocationID')} AS VARCHAR), ''),
+              coalesce({_dtext(_dbl('total_amount'))}, '')] AS parts FROM trips_zone))
+  GROUP BY 1, 2)
+GROUP BY 1 HAVING count(*) >= 2"""
+
+DELIVERY_LAG_REPORT = f"""
+WITH per_file AS (
+  SELECT source_file, 'zone' AS folder, count(*) AS row_count,
+    min({_ts('tpep_pickup_datetime')}) AS min_pickup, max({_ts('tpep_pickup_datetime')}) AS max_pickup
+  FROM trips_zone GROUP BY 1
+  UNION ALL
+  SELECT source_file, 'gps', count(*), min({_ts('pickup_datetime')}), max({_ts('pickup_datetime')})
+  FROM trips_gps GROUP BY 1
+)
+SELECT d.source_file, d.folder, CAST(d.landed_at AS TIMESTAMP) AS landed_at,
+  coalesce(f.row_count, 0) AS row_count, f.min_pickup, f.max_pickup,
+  CAST(floor((epoch(CAST(d.landed_at AS TIMESTAMP)) - epoch(f.max_pickup)) / 86400) AS INTEGER) AS lag_days
+FROM deliveries d LEFT JOIN per_file f ON d.source_file = f.source_file AND d.folder = f.folder"""
+
+STAR_TRIPS = _WITH + """
+SELECT fact_id, datetime_id, year, month, hour, day_of_week, is_weekend, is_rush_hour, time_of_day,
+  vendor_id, vendor_name, payment_id, payment_code, generates_tip, pu_location_id, pu_zone_name,
+  pu_borough, pu_region_group, do_location_id, do_zone_name, do_borough, do_region_group,
+  passenger_count, trip_distance, trip_duration_min, tip_amount, total_amount, congestion_surcharge
+FROM star"""
+
+UNKNOWN_MEMBER_USAGE = _WITH + """
+SELECT 'datetime' AS role, 0 AS unknown_rows,
+  (SELECT count(*) FROM fact WHERE datetime_id NOT IN (SELECT datetime_id FROM dim_datetime)) AS orphan_rows,
+  (SELECT count(*) FROM fact) AS total_rows
+UNION ALL SELECT 'vendor', (SELECT count(*) FROM fact WHERE vendor_id = -1),
+  (SELECT count(*) FROM fact WHERE vendor_id NOT IN (SELECT vendor_id FROM dim_vendor)), (SELECT count(*) FROM fact)
+UNION ALL SELECT 'payment', (SELECT count(*) FROM fact WHERE payment_id = -1),
+  (SELECT count(*) FROM fact WHERE payment_id NOT IN (SELECT payment_id FROM dim_payment)), (SELECT count(*) FROM fact)
+UNION ALL SELECT 'pickup_zone', (SELECT count(*) FROM fact WHERE pu_location_id = 264),
+  (SELECT count(*) FROM fact WHERE pu_location_id NOT IN (SELECT location_id FROM loc1)), (SELECT count(*) FROM fact)
+UNION ALL SELECT 'dropoff_zone', (SELECT count(*) FROM fact WHERE do_location_id = 264),
+  (SELECT count(*) FROM fact WHERE do_location_id NOT IN (SELECT location_id FROM loc1)), (SELECT count(*) FROM fact)"""
+
+ORPHAN_KEY_REPORT = _WITH + """
+SELECT 'datetime' AS role, datetime_id AS key_value, count(*) AS row_count FROM fact
+  WHERE datetime_id NOT IN (SELECT datetime_id FROM dim_datetime) GROUP BY 2
+UNION ALL SELECT 'vendor', vendor_id, count(*) FROM fact
+  WHERE vendor_id NOT IN (SELECT vendor_id FROM dim_vendor) GROUP BY 2
+UNION ALL SELECT 'payment', payment_id, count(*) FROM fact
+  WHERE payment_id NOT IN (SELECT payment_id FROM dim_payment) GROUP BY 2
+UNION ALL SELECT 'pickup_zone', pu_location_id, count(*) FROM fact
+  WHERE pu_location_id NOT IN (SELECT location_id FROM loc1) GROUP BY 2
+UNION ALL SELECT 'dropoff_zone', do_location_id, count(*) FROM fact
+  WHERE do_location_id NOT IN (SELECT location_id FROM loc1) GROUP BY 2"""
+
+GOLD_STAR_BUILD = _WITH + """
+SELECT 'dim_datetime' AS table_name, (SELECT count(*) FROM dim_datetime) AS row_count
+UNION ALL SELECT 'dim_vendor', (SELECT count(*) FROM dim_vendor)
+UNION ALL SELECT 'dim_payment', (SELECT count(*) FROM dim_payment)
+UNION ALL SELECT 'dim_location', (SELECT count(*) FROM dim_location)
+UNION ALL SELECT 'fact_trips', (SELECT count(*) FROM fact)"""
+
 QUERIES = {
     "typed_zone_trips": TYPED_ZONE_TRIPS,
     "trip_key_hash": TRIP_KEY_HASH,
@@ -459,4 +652,17 @@ QUERIES = {
     "zone_lookup_conflicts": ZONE_LOOKUP_CONFLICTS,
     "vendor_code_audit": VENDOR_CODE_AUDIT,
     "bronze_layer_summary": BRONZE_LAYER_SUMMARY,
+    "silver_trips_unified": SILVER_TRIPS_UNIFIED,
+    "unified_trips_by_year": UNIFIED_TRIPS_BY_YEAR,
+    "unified_payment_mix_by_year": UNIFIED_PAYMENT_MIX_BY_YEAR,
+    "unified_silver_quality_report": UNIFIED_SILVER_QUALITY_REPORT,
+    "gps_pickup_grid_density": GPS_PICKUP_GRID_DENSITY,
+    "silver_rejects": SILVER_REJECTS,
+    "duplicate_trip_report": DUPLICATE_TRIP_REPORT,
+    "trip_key_collisions": TRIP_KEY_COLLISIONS,
+    "delivery_lag_report": DELIVERY_LAG_REPORT,
+    "star_trips": STAR_TRIPS,
+    "unknown_member_usage": UNKNOWN_MEMBER_USAGE,
+    "orphan_key_report": ORPHAN_KEY_REPORT,
+    "gold_star_build": GOLD_STAR_BUILD,
 }
