@@ -35,6 +35,18 @@ def content_hash(parts: Sequence[Column], sep: str = "") -> Column:
 
 
 def minute_key(ts: Column | str) -> Column:
-    """The minute of a timestamp as the number yyyyMMddHHmm."""
+    """The minute of a timestamp as the number yyyyMMddHHmm (integer arithmetic)."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    return F.date_format(t, "yyyyMMddHHmm").cast("long")
+    return (F.year(t).cast("long") * 100_000_000 + F.month(t) * 1_000_000
+            + F.dayofmonth(t) * 10_000 + F.hour(t) * 100 + F.minute(t))
+
+
+def minute_of_key(key: Column | str) -> Column:
+    """The timestamp of a yyyyMMddHHmm minute key."""
+    k = F.col(key) if isinstance(key, str) else key
+
+    def part(div: int, mod: int) -> Column:
+        return (F.floor(k / div) % mod).cast("int")
+
+    return F.make_timestamp(part(100_000_000, 100_000), part(1_000_000, 100),
+                            part(10_000, 100), part(100, 100), part(1, 100), F.lit(0))

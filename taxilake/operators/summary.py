@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxilake.session import state_root
+
 
 def layer_summary(tables: Mapping[str, DataFrame], total_name: str = "total") -> DataFrame:
     """Row and column count per table, plus a total row (column count NULL)."""
@@ -36,8 +38,13 @@ def top_with_ties(df: DataFrame, score: str, k: int, by: Sequence[str] = (),
     The ranking runs over the distribution of scores (one row per group and
     distinct score), never over the rows themselves, so no task receives a
     whole group; the few surviving scores are joined back by broadcast.
+    ``df`` (already aggregated, so bounded by its groups) is checkpointed
+    first, since it is read twice and its lineage is usually the whole
+    pipeline.
     """
     by = list(by)
+    state_root(df.sparkSession)
+    df = df.checkpoint(eager=True)
     dist = df.groupBy(*by, score).agg(F.count(F.lit(1)).alias("_n"))
     higher = (Window.partitionBy(*by).orderBy(F.col(score).desc())
               .rowsBetween(Window.unboundedPreceding, -1))

@@ -32,6 +32,11 @@ def _count():
     return F.count(F.lit(1)).alias("trips")
 
 
+# Names joined from a dimension with one row per key depend on the key alone,
+# so reports group by key and name together, which keeps the aggregation
+# hash-based instead of picking a name per group.
+
+
 def _ratio(num, den):
     return F.when(den != 0, num / den)
 
@@ -86,8 +91,7 @@ def rush_hour_share_by_month(star: DataFrame) -> DataFrame:
 
 
 def top_pickup_zones_by_month(star: DataFrame, k: int = 10) -> DataFrame:
-    counts = star.groupBy("year", "month", "pu_location_id").agg(
-        _count(), F.first("pu_zone_name", ignorenulls=True).alias("pu_zone_name"))
+    counts = star.groupBy("year", "month", "pu_location_id", "pu_zone_name").agg(_count())
     top = top_with_ties(counts, "trips", k, by=("year", "month"))
     return top.select("year", "month", "pu_location_id", "pu_zone_name", "trips", "rank")
 
@@ -98,14 +102,13 @@ def _share_within(df: DataFrame, by, col="trips", name="share") -> DataFrame:
 
 
 def vendor_share_by_month(star: DataFrame) -> DataFrame:
-    counts = star.groupBy("year", "month", "vendor_id").agg(
-        F.first("vendor_name", ignorenulls=True).alias("vendor_name"), _count())
+    counts = star.groupBy("year", "month", "vendor_id", "vendor_name").agg(_count())
     return _share_within(counts, ("year", "month"))
 
 
 def revenue_by_payment_year(star: DataFrame) -> DataFrame:
-    return star.groupBy("year", "payment_id").agg(
-        F.first("payment_code", ignorenulls=True).alias("payment_code"), _count(),
+    return star.groupBy("year", "payment_id", "payment_code").agg(
+        _count(),
         F.sum("total_amount").alias("revenue"), F.sum("tip_amount").alias("tips"),
         F.avg("total_amount").alias("avg_total"))
 
