@@ -11,7 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from taxilake.operators.star import broadcast_if_small
 from taxilake.operators.summary import top_with_ties
+from taxilake.session import state_root
 
 # Implausibility thresholds of the outlier report.
 MAX_TRIP_MINUTES = 240
@@ -26,6 +28,8 @@ MEASURE_RANGES = (
 # Quantile sketches: relative accuracy 1/QUANTILE_ACCURACY of the rank.
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
+# Days with fewer candidate rows than this are counted exactly.
+EXACT_DISTINCT_BELOW = 10_000
 
 
 def _count():
@@ -242,10 +246,28 @@ def approx_duration_quantiles_by_hour(star: DataFrame) -> DataFrame:
                                    for i, n in enumerate(("p25", "p50", "p75", "p95"))]))
 
 
-def approx_distinct_trips_by_day(candidates: DataFrame) -> DataFrame:
-    return (candidates.groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
-            .agg(F.count(F.lit(1)).alias("candidate_rows"),
-                 F.approx_count_distinct("trip_id", DISTINCT_RSD).cast("long").alias("approx_trips")))
+def approx_distinct_trips_by_day(candidates: DataFrame, exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
+    """Distinct trips per pickup day, estimated with HyperLogLog++.
+
+    A sketch's error is relative only for large counts: on a day with a few
+    dozen trips a single register collision is already several percent. Days
+    with fewer than ``exact_below`` candidate rows are therefore counted
+    exactly, in a second pass over just those days' (day, trip_id) pairs;
+    larger days keep the sketch. The pairs are checkpointed once, so the
+    candidates are computed a single time.
+    """
+    pairs = candidates.select(F.to_date("pickup_datetime").alias("pickup_date"), "trip_id")
+    state_root(candidates.sparkSession)
+    pairs = pairs.checkpoint(eager=True)
+    est = (pairs.groupBy("pickup_date")
+           .agg(F.count(F.lit(1)).alias("candidate_rows"),
+                F.approx_count_distinct("trip_id", DISTINCT_RSD).cast("long").alias("_approx")))
+    small = est.where(F.col("candidate_rows") < exact_below).select("pickup_date")
+    exact = (pairs.join(broadcast_if_small(small), "pickup_date", "left_semi")
+             .groupBy("pickup_date").agg(F.count_distinct("trip_id").alias("_exact")))
+    return (est.join(exact, "pickup_date", "left")
+            .select("pickup_date", "candidate_rows",
+                    F.coalesce("_exact", "_approx").cast("long").alias("approx_trips")))
 
 
 # keys -------------------------------------------------------------------------
