@@ -615,6 +615,95 @@ UNION ALL SELECT 'dim_payment', (SELECT count(*) FROM dim_payment)
 UNION ALL SELECT 'dim_location', (SELECT count(*) FROM dim_location)
 UNION ALL SELECT 'fact_trips', (SELECT count(*) FROM fact)"""
 
+
+def _nn_sql(table: str, col: str, severity: str = "error", label: str | None = None) -> str:
+    return (f"SELECT '{label or table}' AS table_name, '{col}' AS column_name, "
+            f"'not_null' AS check_name, '{severity}' AS severity, "
+            f"(SELECT count(*) FROM {table} WHERE {col} IS NULL) AS failures")
+
+
+def _uniq_sql(table: str, col: str, severity: str = "error", label: str | None = None) -> str:
+    return (f"SELECT '{label or table}', '{col}', 'unique', '{severity}', (SELECT count(*) FROM "
+            f"(SELECT {col} FROM {table} WHERE {col} IS NOT NULL GROUP BY 1 HAVING count(*) > 1))")
+
+
+def _acc_sql(table: str, col: str, values: str, label: str | None = None) -> str:
+    return (f"SELECT '{label or table}', '{col}', 'accepted_values', 'error', "
+            f"(SELECT count(DISTINCT {col}) FROM {table} WHERE {col} NOT IN ({values}))")
+
+
+def _rel_sql(col: str, parent: str, key: str, severity: str) -> str:
+    return (f"SELECT 'fact_trips', '{col}', 'relationships', '{severity}', (SELECT count(*) FROM fact "
+            f"WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {key} FROM {parent} WHERE {key} IS NOT NULL))")
+
+
+def _report(parts: list[str]) -> str:
+    body = "\n  UNION ALL ".join(parts)
+    return (f"SELECT table_name, column_name, check_name, severity, failures, CASE WHEN failures = 0 "
+            f"THEN 'pass' WHEN severity = 'error' THEN 'fail' ELSE 'warn' END AS status FROM (\n  {body})")
+
+
+FACT_QUALITY_REPORT = _WITH + _report(
+    [_nn_sql("fact", c, label="fact_trips")
+     for c in ("fact_id", "datetime_id", "vendor_id", "payment_id", "pu_location_id",
+               "do_location_id", "passenger_count", "trip_distance", "trip_duration_min",
+               "tip_amount", "total_amount", "year")]
+    + [_uniq_sql("fact", "fact_id", label="fact_trips"),
+       _acc_sql("fact", "passenger_count", "1, 2, 3, 4, 5, 6", label="fact_trips"),
+       _acc_sql("fact", "year", "2016, 2017, 2018, 2019", label="fact_trips"),
+       _rel_sql("datetime_id", "dim_datetime", "datetime_id", "warn"),
+       _rel_sql("vendor_id", "dim_vendor", "vendor_id", "error"),
+       _rel_sql("payment_id", "dim_payment", "payment_id", "error"),
+       _rel_sql("pu_location_id", "dim_location", "location_id", "warn"),
+       _rel_sql("do_location_id", "dim_location", "location_id", "warn")])
+
+GOLD_DIMENSION_QUALITY_REPORT = _WITH + _report(
+    [_nn_sql("dim_datetime", c) for c in ("datetime_id", "pickup_datetime", "year", "quarter",
+                                          "hour", "is_weekend", "is_rush_hour")]
+    + [_uniq_sql("dim_datetime", "datetime_id"),
+       _acc_sql("dim_datetime", "year", "2016, 2017, 2018, 2019"),
+       _acc_sql("dim_datetime", "quarter", "1, 2, 3, 4"),
+       _acc_sql("dim_datetime", "hour", ", ".join(str(h) for h in range(24))),
+       _nn_sql("dim_vendor", "vendor_id"), _nn_sql("dim_vendor", "vendor_name"),
+       _uniq_sql("dim_vendor", "vendor_id"), _acc_sql("dim_vendor", "vendor_id", "-1, 1, 2, 3, 4"),
+       _nn_sql("dim_payment", "payment_id"), _nn_sql("dim_payment", "generates_tip"),
+       _uniq_sql("dim_payment", "payment_id"),
+       _acc_sql("dim_payment", "payment_id", "-1, 1, 2, 3, 4, 5"),
+       _acc_sql("dim_payment", "generates_tip", "true, false"),
+       _nn_sql("dim_location", "location_id"), _nn_sql("dim_location", "zone_name"),
+       _nn_sql("dim_location", "borough"), _nn_sql("dim_location", "region_group"),
+       _uniq_sql("dim_location", "location_id"),
+       _acc_sql("dim_location", "borough",
+                "'Manhattan', 'Brooklyn', 'Queens', 'Bronx', 'Staten Island', 'EWR', 'Unknown'"),
+       _acc_sql("dim_location", "region_group",
+                "'Manhattan', 'Outer Boroughs', 'Airports', 'Desconocido'")])
+
+
+def _fail_sql(table: str, col: str, parsed: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{col}' AS column_name, count({col}) AS non_null_values, "
+            f"count(*) FILTER (WHERE {col} IS NOT NULL AND ({parsed}) IS NULL) AS parse_failures "
+            f"FROM {table}")
+
+
+CAST_FAILURE_PROFILE = "\nUNION ALL\n".join(
+    [_fail_sql("trips_gps", c, f(c)) for c, f in (
+        ("vendor_id", _int), ("pickup_datetime", _ts), ("dropoff_datetime", _ts),
+        ("passenger_count", _int), ("trip_distance", _dbl), ("pickup_longitude", _dbl),
+        ("pickup_latitude", _dbl), ("rate_code", _int), ("dropoff_longitude", _dbl),
+        ("dropoff_latitude", _dbl), ("fare_amount", _dbl), ("surcharge", _dbl), ("mta_tax", _dbl),
+        ("tip_amount", _dbl), ("tolls_amount", _dbl), ("total_amount", _dbl))]
+    + [_fail_sql("trips_zone", c, f(c)) for c, f in (
+        ("VendorID", _int), ("tpep_pickup_datetime", _ts), ("tpep_dropoff_datetime", _ts),
+        ("passenger_count", _int), ("trip_distance", _dbl), ("RatecodeID", _int),
+        ("PULocationID", _int), ("DOLocationID", _int), ("payment_type", _int),
+        ("fare_amount", _dbl), ("extra", _dbl), ("mta_tax", _dbl), ("tip_amount", _dbl),
+        ("tolls_amount", _dbl), ("improvement_surcharge", _dbl), ("total_amount", _dbl),
+        ("congestion_surcharge", _dbl))])
+
+BRONZE_ZONE_QUARANTINE = f"""
+SELECT source_file, {_ZONE_RAW} FROM trips_zone
+WHERE source_file IN (SELECT source_file FROM ({DELIVERY_HEADER_CHECK}) WHERE NOT header_ok)"""
+
 QUERIES = {
     "typed_zone_trips": TYPED_ZONE_TRIPS,
     "trip_key_hash": TRIP_KEY_HASH,
@@ -665,4 +754,8 @@ QUERIES = {
     "unknown_member_usage": UNKNOWN_MEMBER_USAGE,
     "orphan_key_report": ORPHAN_KEY_REPORT,
     "gold_star_build": GOLD_STAR_BUILD,
+    "fact_quality_report": FACT_QUALITY_REPORT,
+    "gold_dimension_quality_report": GOLD_DIMENSION_QUALITY_REPORT,
+    "cast_failure_profile": CAST_FAILURE_PROFILE,
+    "bronze_zone_quarantine": BRONZE_ZONE_QUARANTINE,
 }
