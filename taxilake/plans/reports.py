@@ -28,6 +28,9 @@ MEASURE_RANGES = (
 # Quantile sketches: relative accuracy 1/QUANTILE_ACCURACY of the rank.
 QUANTILE_ACCURACY = 10_000
 DISTINCT_RSD = 0.01
+# Dimension key sets up to this many keys are broadcast to the fact scan; the
+# minute dimension holds at most about half a million keys per year.
+KEY_BROADCAST_ROWS = 2_000_000
 # Days with fewer candidate rows than this are counted exactly.
 EXACT_DISTINCT_BELOW = 10_000
 
@@ -288,7 +291,8 @@ def _with_found(fact: DataFrame, roles) -> DataFrame:
     for i, (_, fk, dim, pk, _) in enumerate(roles):
         keys = (dim.where(F.col(pk).isNotNull()).select(F.col(pk).alias(f"_k{i}")).distinct()
                 .withColumn(f"_f{i}", F.lit(True)))
-        out = out.join(keys, F.col(fk) == F.col(f"_k{i}"), "left")
+        out = out.join(broadcast_if_small(keys, KEY_BROADCAST_ROWS),
+                       F.col(fk) == F.col(f"_k{i}"), "left")
     return out
 
 
@@ -310,7 +314,8 @@ def orphan_key_report(fact, vendors, payments, locations, times) -> DataFrame:
     for role, fk, dim, pk, _ in roles:
         keys = dim.where(F.col(pk).isNotNull()).select(F.col(pk).alias("_k")).distinct()
         orphans = (fact.where(F.col(fk).isNotNull())
-                   .join(keys, F.col(fk) == F.col("_k"), "left_anti")
+                   .join(broadcast_if_small(keys, KEY_BROADCAST_ROWS), F.col(fk) == F.col("_k"),
+                         "left_anti")
                    .groupBy(F.col(fk).cast("long").alias("key_value"))
                    .agg(F.count(F.lit(1)).alias("row_count")))
         parts.append(orphans.select(F.lit(role).alias("role"), "key_value", "row_count"))
