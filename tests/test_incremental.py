@@ -47,3 +47,64 @@ def test_incremental_bronze_load_commits_each_file_once(spark):
     for f, n in {**zone, **gps}.items():
         assert out.get(f) == n, f
     assert all(v == 0 for f, v in out.items() if f not in zone and f not in gps)
+
+
+class Stop(Exception):
+    """Raised to stop a run at a chosen write, as a lost job would."""
+
+
+def _stop_at(lake, table_name):
+    write = lake.write
+
+    def failing(df, layer, table, *args, **kwargs):
+        if table == table_name:
+            raise Stop(table)
+        return write(df, layer, table, *args, **kwargs)
+    lake.write = failing
+    return write
+
+
+def test_bronze_run_stopped_before_its_ledger_commit_is_redone_once(spark):
+    from datetime import datetime
+
+    from taxilake.plans import bronze
+    from taxilake.plans.pipeline import Sources
+    from taxilake.sources.lakehouse import Lakehouse
+    from taxilake.sources.layouts import GPS, ZONE
+
+    src = Sources(spark, data_dir(SCALE))
+    lake = Lakehouse.in_state_root(spark, "tests")
+    deliveries = src.deliveries()
+    lines = {"zone": src.zone_lines(), "gps": src.gps_lines()}
+    end = datetime(2100, 1, 1)
+    write = _stop_at(lake, bronze.LEDGER_TABLE)
+    try:
+        bronze.incremental_load(lake, deliveries, lines, end, run_id="stopped")
+    except Stop:
+        pass
+    lake.write = write
+    assert not lake.exists("bronze", bronze.LEDGER_TABLE)
+    bronze.incremental_load(lake, deliveries, lines, end, run_id="rerun")
+    bronze.incremental_load(lake, deliveries, lines, end, run_id="noop")
+    for layout, raw in ((ZONE, src.zone_lines()), (GPS, src.gps_lines())):
+        assert bronze.committed_bronze(lake, layout).count() == raw.count()
+
+
+def test_merge_stopped_before_its_ledger_write_inserts_nothing_twice(spark):
+    from taxilake.plans import incremental
+    from taxilake.plans.pipeline import Sources
+    from taxilake.sources.lakehouse import Lakehouse
+
+    src = Sources(spark, data_dir(SCALE))
+    lake = Lakehouse.in_state_root(spark, "tests")
+    lines, deliveries = src.zone_lines(), src.deliveries()
+    write = _stop_at(lake, incremental.LEDGER_TABLE)
+    try:
+        incremental.merge_new_files(lake, lines, deliveries)
+    except Stop:
+        pass
+    lake.write = write
+    incremental.merge_new_files(lake, lines, deliveries)
+    merged = lake.read("silver", incremental.SILVER_TABLE)
+    assert merged.count() == merged.select("trip_id").distinct().count()
+    assert merged.count() == pipeline(spark, data_dir(SCALE)).silver.count()
