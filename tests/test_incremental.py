@@ -108,3 +108,33 @@ def test_merge_stopped_before_its_ledger_write_inserts_nothing_twice(spark):
     merged = lake.read("silver", incremental.SILVER_TABLE)
     assert merged.count() == merged.select("trip_id").distinct().count()
     assert merged.count() == pipeline(spark, data_dir(SCALE)).silver.count()
+
+
+def test_fact_refresh_rewrites_only_later_years(spark):
+    import os
+
+    from taxilake.plans import incremental
+    from taxilake.plans.incremental import MergeOptions
+    from taxilake.plans.pipeline import Sources
+    from taxilake.sources.lakehouse import Lakehouse
+
+    src = Sources(spark, data_dir(SCALE))
+    lake = Lakehouse.in_state_root(spark, "tests")
+    incremental.merge_new_files(lake, src.zone_lines(), src.deliveries(),
+                                MergeOptions(refresh_fact=True))
+    root = lake.path("gold", "fact_trips").replace("file:", "")
+
+    def files(year):
+        d = os.path.join(root, f"year={year}")
+        return sorted(os.listdir(d)) if os.path.isdir(d) else []
+
+    before = {y: files(y) for y in (2016, 2017, 2018, 2019)}
+    later = lake.read("silver", incremental.SILVER_TABLE).where(F.year("pickup_datetime") == 2019)
+    assert incremental.refresh_fact(lake, later) == 2019
+    for y in (2016, 2017, 2018):
+        assert files(y) == before[y]
+    assert files(2019) != before[2019]
+    fact = lake.read("gold", "fact_trips")
+    stats = fact.agg(F.min("fact_id"), F.max("fact_id"), F.count_distinct("fact_id"),
+                     F.count("*")).first()
+    assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
