@@ -17,19 +17,22 @@ def schema_generation_compare(gps_lines: DataFrame, zone_lines: DataFrame) -> Da
     """Per field position: both layouts' names and the narrowest type of their values.
 
     One aggregation per table: for each column, counts of non-NULL values and
-    of those fitting each candidate type.
+    of those fitting each candidate type (every integer is also a decimal), each
+    predicate evaluated once per value.
     """
     def kinds(df: DataFrame, layout: Layout) -> DataFrame:
         aggs = []
         for pos, name in enumerate(layout.fields, start=1):
             v = F.col(name)
-            t = parsing.type_name(v)
+            is_int = v.rlike(parsing.INTEGER_PATTERN) & v.try_cast("int").isNotNull()
+            is_time = v.rlike(parsing.TIME_PATTERN) & \
+                F.try_to_timestamp(v, F.lit(parsing.TIME_FORMAT)).isNotNull()
             aggs.append(F.struct(
                 F.lit(pos).alias("position"),
                 F.count(v).alias("n"),
-                F.count_if(t == "int").alias("n_int"),
-                F.count_if(t.isin("int", "double")).alias("n_double"),
-                F.count_if(t == "timestamp").alias("n_ts")))
+                F.count_if(is_int).alias("n_int"),
+                F.count_if(v.rlike(parsing.DECIMAL_PATTERN)).alias("n_double"),
+                F.count_if(is_time).alias("n_ts")))
         stats = df.agg(F.array(*aggs).alias("_s")).select(F.inline("_s"))
         n = F.col("n")
         kind = (F.when(n == 0, "string").when(F.col("n_int") == n, "int")

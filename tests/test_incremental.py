@@ -138,3 +138,21 @@ def test_fact_refresh_rewrites_only_later_years(spark):
     stats = fact.agg(F.min("fact_id"), F.max("fact_id"), F.count_distinct("fact_id"),
                      F.count("*")).first()
     assert stats[0] == 1 and stats[1] == stats[2] == stats[3]
+
+
+def test_strict_build_fails_before_writing_and_keeps_previous_silver(spark):
+    import pytest as _pytest
+
+    from taxilake.plans import jobs as J
+    from taxilake.sources.lakehouse import Lakehouse
+    from taxilake.sources.layouts import ZONE
+
+    lake = Lakehouse.in_state_root(spark, "tests")
+    good = spark.createDataFrame(
+        [("1", "2019-03-04 08:15:30", "2019-03-04 08:27:50", "2", "2.50", "1", "N", "1", "23",
+          "1", "10.00", "0.50", "0.50", "2.00", "0.00", "0.30", "15.30", "2.50")], ZONE.schema)
+    before = J.build_silver(lake, good).collect()
+    bad = good.withColumn("tpep_dropoff_datetime", F.lit("n/a"))
+    with _pytest.raises(ValueError, match="tpep_dropoff_datetime"):
+        J.build_silver(lake, bad, strict_times=True)
+    assert lake.read("silver", "silver_trips").collect() == before
