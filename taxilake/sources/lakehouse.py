@@ -12,13 +12,17 @@ validate their input before the write starts.
 
 from __future__ import annotations
 
+import logging
 import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilake.session import state_root
 
+log = logging.getLogger(__name__)
+
 
 class Lakehouse:
     """Where the layers live and how tables are written to them."""
@@ -82,10 +86,19 @@ class Lakehouse:
         return self.read(layer, table)
 
     def register(self, layer: str, table: str, partitioned: bool = False) -> None:
-        """Point the catalog entry ``layer.table`` at the stored files."""
+        """Point the catalog entry ``layer.table`` at the stored files.
+
+        Jobs read and write tables by path, so the catalog entry is a
+        convenience for SQL users; if jobs of one session re-register the same
+        name at once, the last one wins and the others only log it.
+        """
         self.ensure_namespace(layer)
         name = self.name(layer, table)
-        self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.sql(f"CREATE TABLE {name} USING {self.fmt} LOCATION '{self.path(layer, table)}'")
-        if partitioned:
-            self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        try:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.sql(f"CREATE TABLE {name} USING {self.fmt} "
+                           f"LOCATION '{self.path(layer, table)}'")
+            if partitioned:
+                self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+        except AnalysisException as exc:
+            log.warning("catalog entry %s not updated: %s", name, exc)
