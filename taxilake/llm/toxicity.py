@@ -5,8 +5,8 @@ the distinct words of a text and their beginnings, so a word never seen in train
 still counts through its stem. The result is the expected severity.
 
 Labels say only whether a text is toxic. Its grade is 2 where it holds more marker
-words than the median toxic text of the sample, and 1 otherwise; markers are features
-that occur in the sample nearly only in toxic texts.
+features than the median toxic text of the sample, and 1 otherwise; markers are features
+that toxic texts of the sample hold more often than chance explains.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from taxilake.llm.tokens import hash_words, run_starts, text_chunks
 BITS = 18
 STEM_BYTES = 6
 #: A text counts as toxic from this expected severity on.
-MIN_SEVERITY = 0.5
+MIN_SEVERITY = 0.25
 _PUNCTUATION = b".,;:!?\"'()[]"
 
 
@@ -46,23 +46,44 @@ def _features(texts: list[bytes]) -> list[Block]:
     return [Block((keys & np.uint64((1 << BITS) - 1)).astype(np.int64), starts, np.ones(len(texts)))]
 
 
-def _graded(rows: list) -> list[dict]:
-    """Rows labelled toxic or not, with their severity grade."""
-    def counts(grade: int) -> np.ndarray:
+def _informative(rows: list) -> np.ndarray:
+    """For each feature, how much it tells toxic texts from others; 0 for rare and neutral ones.
+
+    The log ratio of its shares in both kinds of text, smoothed, beyond what chance gives.
+    """
+    def shares(grade: int) -> tuple[np.ndarray, int]:
         own = [np.frombuffer(r["features"], np.int32) for r in rows if r["grade"] == grade]
-        return np.bincount(np.concatenate(own), minlength=1 << BITS) if own else np.zeros(1 << BITS)
+        return (np.bincount(np.concatenate(own), minlength=1 << BITS) if own else np.zeros(1 << BITS)), len(own)
+
+    (clean, n_clean), (toxic, n_toxic) = shares(0), shares(1)
+    ratio = np.log((toxic + 0.5) / (n_toxic + 1)) - np.log((clean + 0.5) / (n_clean + 1))
+    noise = 2.5 * np.sqrt(1 / (toxic + 0.5) + 1 / (clean + 0.5))
+    return np.sign(ratio) * np.maximum(np.abs(ratio) - noise, 0)
+
+
+def _graded(rows: list, telling: np.ndarray) -> list[dict]:
+    """Rows with a severity grade, and only features that tell toxic texts from others, so weighted."""
+    graded = []
+    for r in rows:
+        own = np.frombuffer(r["features"], np.int32)
+        own = own[(telling[own] != 0) | (own == _ALWAYS)]
+        graded.append({"grade": r["grade"], "features": own.tobytes(), "markers": int((telling[own] > 0).sum()),
+                       "values": np.where(own == _ALWAYS, 1, telling[own]).astype(np.float32).tobytes()})
+    median = np.median([r["markers"] for r in graded if r["grade"]] or [0])
+    return [r | {"grade": r["grade"] and 1 + int(r["markers"] > median)} for r in graded]
+
 
-    clean, toxic = counts(0), counts(1)
-    rate = max(sum(r["grade"] for r in rows), 1) / max(len(rows), 1)
-    marker = (toxic >= 3) & (toxic * (1 - rate) > 20 * clean * rate)
-    held = [int(marker[np.frombuffer(r["features"], np.int32)].sum()) for r in rows]
-    median = np.median([h for h, r in zip(held, rows) if r["grade"]] or [0])
-    return [r.asDict() | {"grade": r["grade"] and 1 + int(h > median)} for h, r in zip(held, rows)]
+_ALWAYS = int(hash_words([b"\n"])[0] >> np.uint64(64 - BITS))  # the mark that every text has
 
 
 def fit_severity(sample: DataFrame) -> Ordinal:
     """Fit the grades 0 (not toxic), 1 and 2 on a bounded sample of (id, text, grade 0 or 1)."""
-    return fit(_graded(gather(sample, _features)), features=1 << BITS, grades=3, ridge=1e-4, step=0.1)
+    rows = gather(sample, _features)
+    telling = _informative(rows)
+    model = fit(_graded(rows, telling), features=1 << BITS, grades=3, ridge=1e-6, step=0.3, passes=300)
+    scale = telling.copy()
+    scale[_ALWAYS] = 1
+    return Ordinal((model.weights * scale).astype(np.float32), model.thresholds)
 
 
 def grade(docs: DataFrame, model: Ordinal) -> DataFrame:
