@@ -1,0 +1,151 @@
+"""A navigable small-world graph in layers, built and searched for many vectors at once.
+
+Every vector lies in the bottom layer and, with falling chance, in those above. A search
+walks down from the top with a narrow beam and sweeps the bottom layer with a wide one.
+Vectors are unit length; similarity is their dot product.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+LINKS = 16
+_BUILD_BEAM = 32
+_BATCH = 512
+
+
+@dataclass
+class Graph:
+    """Vectors, and for each layer its members and their links (-1 where there is none)."""
+
+    vectors: np.ndarray
+    members: list[np.ndarray]  # ascending; the bottom layer has all
+    links: list[np.ndarray]  # by place in the layer, to places in the layer
+
+
+def beam(vectors: np.ndarray, links: np.ndarray, queries: np.ndarray, start: np.ndarray,
+         width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The ``width`` most similar vectors found from each query's start, best first.
+
+    Returns their places (-1 where fewer were found), similarities, and what each query has seen.
+    """
+    m = len(queries)
+    rows = np.arange(m)
+    seen = np.zeros((m, len(vectors)), bool)
+    seen[rows, start] = True
+    places = np.full((m, width), -1)
+    likes = np.full((m, width), -2.0, np.float32)
+    places[:, 0], likes[:, 0] = start, np.einsum("md,md->m", queries, vectors[start])
+    done = np.zeros((m, width), bool)
+    active = rows
+    while len(active):
+        open_likes = np.where(done[active] | (places[active] < 0), -3.0, likes[active])
+        best = open_likes.argmax(axis=1)
+        going = open_likes[np.arange(len(active)), best] > -3.0
+        active, best = active[going], best[going]
+        if not len(active):
+            break
+        done[active, best] = True
+        near = links[places[active, best]]
+        fresh = (near >= 0) & ~seen[active[:, None], near]
+        some = fresh.any(axis=1)
+        if not some.any():
+            continue
+        rows, near, fresh = active[some], near[some], fresh[some]
+        q, k = np.nonzero(fresh)
+        seen[rows[q], near[q, k]] = True
+        found = np.full(near.shape, -2.0, np.float32)
+        found[q, k] = np.einsum("md,md->m", queries[rows[q]], vectors[near[q, k]])
+        all_likes = np.concatenate((likes[rows], found), axis=1)
+        order = np.argsort(-all_likes, axis=1, kind="stable")[:, :width]
+        take = lambda old, new: np.take_along_axis(np.concatenate((old[rows], new), axis=1), order, axis=1)
+        likes[rows] = np.take_along_axis(all_likes, order, axis=1)
+        places[rows], done[rows] = take(places, np.where(fresh, near, -1)), take(done, np.zeros(near.shape, bool))
+    return places, likes, seen
+
+
+def _choose(vectors: np.ndarray, own: np.ndarray, near: np.ndarray, count: int) -> np.ndarray:
+    """Up to ``count`` links of each of ``own`` among ``near``: those nearer to it than to a chosen one, then others."""
+    near = np.where(near == own[:, None], -1, near)
+    near = np.where(np.concatenate((np.zeros((len(near), 1), bool), np.diff(np.sort(near, axis=1), axis=1) == 0), axis=1),
+                    -1, np.sort(near, axis=1))
+    likes = np.where(near >= 0, np.einsum("md,mkd->mk", vectors[own], vectors[near]), -2.0)
+    order = np.argsort(-likes, axis=1, kind="stable")
+    near, likes = np.take_along_axis(near, order, axis=1), np.take_along_axis(likes, order, axis=1)
+    mutual = np.einsum("mkd,mld->mkl", vectors[near], vectors[near])
+    chosen = np.zeros(near.shape, bool)
+    for k in range(near.shape[1]):
+        covered = (np.where(chosen, mutual[:, k], -2.0).max(axis=1) > likes[:, k])
+        chosen[:, k] = (near[:, k] >= 0) & ~covered & (chosen.sum(axis=1) < count)
+    rank = np.where(chosen, 0, np.where(near >= 0, 1, 2))
+    order = np.argsort(rank, axis=1, kind="stable")[:, :count]
+    out = np.take_along_axis(near, order, axis=1)
+    return np.pad(out, ((0, 0), (0, count - out.shape[1])), constant_values=-1)
+
+
+def _layer(vectors: np.ndarray, count: int) -> np.ndarray:
+    """Links of one layer's vectors, added in growing batches."""
+    n = len(vectors)
+    links = np.full((n, count), -1)
+    built = 0
+    while built < n:
+        batch = np.arange(built, min(n, built + max(count, min(built, _BATCH))))
+        among = vectors[batch] @ vectors[batch].T
+        np.fill_diagonal(among, -2.0)
+        top = np.argsort(-among, axis=1)[:, :count]
+        near = batch[top] if len(batch) > 1 else np.empty((1, 0), np.int64)
+        if built:
+            start = (batch * 7919) % built
+            found, _, _ = beam(vectors[:built], links[:built], vectors[batch], start, _BUILD_BEAM)
+            near = np.concatenate((near, found), axis=1)
+        if near.shape[1]:
+            links[batch] = _choose(vectors, batch, near, count)
+            source, k = np.nonzero(links[batch] >= 0)
+            target = links[batch][source, k]
+            order = np.argsort(target, kind="stable")
+            target, source = target[order], batch[source[order]]
+            back, first, counts = np.unique(target, return_index=True, return_counts=True)
+            extra = np.full((len(back), min(int(counts.max(initial=0)), 2 * count)), -1)
+            row, place = np.repeat(np.arange(len(back)), counts), np.arange(len(target)) - np.repeat(first, counts)
+            fits = place < extra.shape[1]
+            extra[row[fits], place[fits]] = source[fits]
+            links[back] = _choose(vectors, back, np.concatenate((links[back], extra), axis=1), count)
+        built = batch[-1] + 1
+    return links
+
+
+def build(vectors: np.ndarray, seed: int = 5) -> Graph:
+    """A graph over unit vectors."""
+    levels = np.random.default_rng(seed).geometric(1 - 1 / LINKS, len(vectors)) - 1
+    members = [np.flatnonzero(levels >= k) for k in range(int(levels.max(initial=0)) + 1)]
+    return Graph(vectors, members, [_layer(vectors[m], LINKS * (2 if k == 0 else 1)) for k, m in enumerate(members)])
+
+
+def within(graph: Graph, queries: np.ndarray, least: float, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """(query, place) pairs of vectors at least ``least`` similar, as far as a beam of ``width`` finds them.
+
+    From every vector found that is similar enough the search goes on to its links,
+    whatever the beam's width, so large groups come out whole.
+    """
+    start = np.zeros(len(queries), np.int64)
+    for k in range(len(graph.members) - 1, 0, -1):
+        found, _, _ = beam(graph.vectors[graph.members[k]], graph.links[k], queries, start, 4)
+        start = np.searchsorted(graph.members[k - 1], graph.members[k][found[:, 0]])
+    places, likes, seen = beam(graph.vectors, graph.links[0], queries, start, width)
+    q, k = np.nonzero((likes >= least) & (places >= 0))
+    found = [(q, places[q, k])]
+    seen[:] = False
+    seen[found[0]] = True
+    while len(found[-1][0]):
+        q, at = found[-1]
+        near = graph.links[0][at]
+        q, at = np.repeat(q, near.shape[1]), near.ravel()
+        fresh = (at >= 0) & ~seen[q, at]
+        key = np.unique(q[fresh] * len(graph.vectors) + at[fresh])
+        q, at = key // len(graph.vectors), key % len(graph.vectors)
+        seen[q, at] = True
+        similar = np.einsum("md,md->m", queries[q], graph.vectors[at]) >= least
+        found.append((q[similar], at[similar]))
+    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
