@@ -27,7 +27,7 @@ from taxilake.session import state_root
 #: Classes in a shard, on average.
 SHARD_VECTORS = 8_000
 BLOCK = 1_024
-AUDITED, MIN_RECALL, FIRST_BEAM = 64, 0.99, 16
+AUDITED, MIN_RECALL, FIRST_BEAM, WIDEST_BEAM = 64, 0.99, 16, 256
 _SLACK = 1e-4  # single precision's error while searching
 
 
@@ -37,7 +37,8 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def _pack(part: pd.DataFrame) -> pd.DataFrame:
     """One row with a shard's ids, copies, vectors and graph."""
-    part = part.sort_values("rep")
+    # in order of id, near copies would come together and leave the graph in cliques
+    part = part.sort_values("rep").sample(frac=1, random_state=11)
     vectors = np.stack(part["embedding"].to_numpy()).astype(np.float64)
     graph = build(_unit(vectors).astype(np.float32))
     body = (part["rep"].to_numpy(np.int64), part["copies"].to_numpy(np.int64), vectors,
@@ -53,9 +54,11 @@ def _search(graph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.nd
     width = FIRST_BEAM
     while True:
         q, at = within(graph, queries, least, width)
-        if np.isin(q, audited).sum() >= MIN_RECALL * true or width >= len(graph.vectors):
+        if np.isin(q, audited).sum() >= MIN_RECALL * true:
             return q, at
         width *= 2
+        if width > WIDEST_BEAM:  # a graph this poor: compare the block with the whole shard
+            return np.nonzero(queries @ graph.vectors.T >= least)
 
 
 def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -89,7 +92,10 @@ def _link_blocks(threshold: float):
                 part = slice(block * BLOCK, (block + 1) * BLOCK)
                 theirs, asked = theirs[part], _unit(asked[part])
                 q, at = _search(graph, asked.astype(np.float32), threshold - _SLACK)
-                sure = (np.einsum("md,md->m", asked[q], unit[at]) >= threshold) & (theirs[q] != ids[at])
+                sure = theirs[q] != ids[at]
+                for i in range(0, len(q), BLOCK * 64):
+                    near = slice(i, i + BLOCK * 64)
+                    sure[near] &= np.einsum("md,md->m", asked[q[near]], unit[at[near]]) >= threshold
                 q, at = q[sure], at[sure]
                 counts = np.bincount(q, weights=copies[at], minlength=len(theirs)).astype(np.int64)
                 linked = np.flatnonzero(counts)

@@ -14,6 +14,7 @@ import numpy as np
 LINKS = 16
 _BUILD_BEAM = 32
 _BATCH = 512
+_PAIRS = 1 << 16  # compared at a time
 
 
 @dataclass
@@ -139,13 +140,17 @@ def within(graph: Graph, queries: np.ndarray, least: float, width: int) -> tuple
     seen[:] = False
     seen[found[0]] = True
     while len(found[-1][0]):
+        fresh = np.zeros_like(seen)
         q, at = found[-1]
-        near = graph.links[0][at]
-        q, at = np.repeat(q, near.shape[1]), near.ravel()
-        fresh = (at >= 0) & ~seen[q, at]
-        key = np.unique(q[fresh] * len(graph.vectors) + at[fresh])
-        q, at = key // len(graph.vectors), key % len(graph.vectors)
-        seen[q, at] = True
-        similar = np.einsum("md,md->m", queries[q], graph.vectors[at]) >= least
+        for k in range(graph.links[0].shape[1]):
+            near = graph.links[0][at, k]
+            fresh[q[near >= 0], near[near >= 0]] = True
+        fresh &= ~seen
+        seen |= fresh
+        q, at = np.nonzero(fresh)
+        similar = np.empty(len(q), bool)
+        for i in range(0, len(q), _PAIRS):
+            part = slice(i, i + _PAIRS)
+            similar[part] = np.einsum("md,md->m", queries[q[part]], graph.vectors[at[part]]) >= least
         found.append((q[similar], at[similar]))
     return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
