@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z, as $ also matches before a final newline.
 # Optional sign and digits, checked after trimming spaces.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 # Optional sign, digits with an optional fraction, optional exponent; or NaN.
-DECIMAL_PATTERN = r"^([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN)$"
+DECIMAL_PATTERN = r"^([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN)\z"
 # Calendar time written as yyyy-MM-dd HH:mm:ss.
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -29,10 +30,6 @@ def trim_spaces(c: Column | str) -> Column:
     return F.trim(_col(c))
 
 
-def is_integer_text(c: Column | str) -> Column:
-    """True when the trimmed text is an optional sign and digits."""
-    return trim_spaces(c).rlike(INTEGER_PATTERN)
-
 
 def parse_int(c: Column | str) -> Column:
     """Parse to a 32-bit integer; anything else, overflow included, is NULL.
@@ -48,9 +45,6 @@ def parse_long(c: Column | str) -> Column:
     return F.when(t.rlike(INTEGER_PATTERN), t.try_cast("long"))
 
 
-def is_decimal_text(c: Column | str) -> Column:
-    return trim_spaces(c).rlike(DECIMAL_PATTERN)
-
 
 def parse_double(c: Column | str) -> Column:
     """Parse a decimal number (sign, fraction, exponent) or NaN to a double."""
@@ -84,17 +78,3 @@ def strict(parsed: Column, raw: Column | str, name: str) -> Column:
     return F.when(r.isNotNull() & parsed.isNull(),
                   F.raise_error(F.concat(F.lit(f"malformed value in {name}: "), r))
                   ).otherwise(parsed)
-
-
-def type_name(c: Column | str) -> Column:
-    """Name the narrowest type a single raw value fits, taken exactly as stored.
-
-    'int' for sign and digits within 32 bits, 'double' for a decimal number or
-    NaN, 'timestamp' for a valid calendar time, else 'string'. No trimming.
-    """
-    v = _col(c)
-    is_int = v.rlike(INTEGER_PATTERN) & v.try_cast("int").isNotNull()
-    is_dec = v.rlike(DECIMAL_PATTERN)
-    is_ts = v.rlike(TIME_PATTERN) & F.try_to_timestamp(v, F.lit(TIME_FORMAT)).isNotNull()
-    return (F.when(is_int, "int").when(is_dec, "double")
-            .when(is_ts, "timestamp").otherwise("string"))

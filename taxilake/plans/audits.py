@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from taxilake.functions import parsing
 from taxilake.functions.codes import map_codes
 from taxilake.operators.conform import typed
-from taxilake.operators.star import broadcast_if_small
 from taxilake.plans import silver as S
 from taxilake.sources.layouts import GPS, ZONE, Layout
 
+# A whole number as inference takes it: no plus sign.
+PLAIN_INTEGER = r"^-?[0-9]+\z"
+
 
 def schema_generation_compare(gps_lines: DataFrame, zone_lines: DataFrame) -> DataFrame:
     """Per field position: both layouts' names and the narrowest type of their values.
@@ -24,7 +26,7 @@ def schema_generation_compare(gps_lines: DataFrame, zone_lines: DataFrame) -> Da
         aggs = []
         for pos, name in enumerate(layout.fields, start=1):
             v = F.col(name)
-            is_int = v.rlike(parsing.INTEGER_PATTERN) & v.try_cast("int").isNotNull()
+            is_int = v.rlike(PLAIN_INTEGER) & v.try_cast("int").isNotNull()
             is_time = v.rlike(parsing.TIME_PATTERN) & \
                 F.try_to_timestamp(v, F.lit(parsing.TIME_FORMAT)).isNotNull()
             aggs.append(F.struct(
@@ -105,7 +107,7 @@ def delivery_lag_report(deliveries: DataFrame, zone_lines: DataFrame,
 
     stats = per_file(zone_lines, "zone", "tpep_pickup_datetime").unionByName(
         per_file(gps_lines, "gps", "pickup_datetime"))
-    out = deliveries.join(broadcast_if_small(stats), ["source_file", "folder"], "left")
+    out = deliveries.join(stats, ["source_file", "folder"], "left")
     lag_secs = F.unix_timestamp("landed_at") - F.unix_timestamp("max_pickup")
     return out.select(
         "source_file", "folder", "landed_at",
@@ -184,3 +186,24 @@ def trip_key_collisions(bronze_v2: DataFrame) -> DataFrame:
     return (per_tuple.groupBy("trip_id")
             .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").cast("long").alias("row_count"))
             .where(F.col("variants") >= 2))
+
+
+def zone_layout_misbinding_report(zone_lines: DataFrame, header_checks: DataFrame) -> DataFrame:
+    """Per zone-folder file, how many lines hold coordinates where zones and payments belong.
+
+    Such lines come from files of the older layout that were bound by position.
+    """
+    def coordinate(name: str):
+        number = parsing.parse_double(name)
+        return F.coalesce(parsing.parse_int(name).isNull() & ~F.trim(name).rlike(parsing.INTEGER_PATTERN)
+                          & ~F.isnan(number) & number.between(-180, 180), F.lit(False))
+
+    misbound = coordinate("PULocationID") | coordinate("DOLocationID") | coordinate("payment_type")
+    lines = zone_lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("line_count"),
+                                                  F.count_if(misbound).alias("misbound_lines"))
+    checks = header_checks.where(F.col("folder") == ZONE.folder).select("source_file", "header_ok")
+    count = F.coalesce("line_count", F.lit(0))
+    bad = F.coalesce("misbound_lines", F.lit(0))
+    return checks.join(lines, "source_file", "full").select(
+        "source_file", "header_ok", count.alias("line_count"), bad.alias("misbound_lines"),
+        F.when(count > 0, bad / count).alias("misbound_share"))

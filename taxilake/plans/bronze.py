@@ -9,6 +9,7 @@ the write itself rather than by a second scan of the input.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -140,25 +141,23 @@ def committed_bronze(lake: Lakehouse, layout: Layout) -> DataFrame:
 
 
 def incremental_load(lake: Lakehouse, deliveries: DataFrame, lines: dict[str, DataFrame],
-                     cutoff: datetime, run_id: str, max_files: int | None = None,
+                     cutoff: datetime,
                      at: datetime | None = None) -> int:
     """Append the files landed up to ``cutoff`` that no earlier run committed.
 
-    ``lines`` maps a folder to its landed-line table. Files are taken in
-    ``landed_at`` order (ties by name), at most ``max_files`` per run. The
-    rows go to ``<bronze table>_incremental`` under ``run_id``; the ledger
-    row of each file is appended afterwards, which commits the run. Returns
+    ``lines`` maps a folder to its landed-line table. The
+    rows go to ``<bronze table>_incremental`` under an id of this run's own; the
+    ledger row of each file is appended afterwards, which commits the run. So
+    rows of a run that stopped in between stay invisible. Returns
     the number of files committed.
     """
+    run_id = uuid.uuid4().hex
     ledger = _committed(lake)
     pending = deliveries.where(F.col("landed_at") <= F.lit(cutoff))
     if ledger is not None:
         pending = pending.join(broadcast_if_small(ledger.select("source_file")),
                                "source_file", "left_anti")
     pending = pending.select("source_file", "folder", "landed_at")
-    if max_files is not None:
-        order = [F.col("landed_at"), F.col("source_file")]
-        pending = pending.orderBy(*order).limit(max_files)
     pending = pending.checkpoint(eager=True)
     if pending.isEmpty():
         return 0

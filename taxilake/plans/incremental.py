@@ -4,9 +4,10 @@ Batches of landed files are merged into silver by ``trip_id`` instead of
 rebuilding silver from all of bronze. A trip already present keeps its row,
 so a merge only appends: the batch's candidates, reduced to one row per
 trip, minus the trips silver already holds. Merged files are recorded in a
-ledger after the append; a rerun skips them, and a batch repeated after a
-stop between the two writes inserts nothing twice, because the anti join
-finds its trips already present.
+ledger last of all, so a rerun skips only what is complete. A batch repeated
+after a stop at any write inserts nothing twice, because the anti joins find
+its trips and minutes present, and still updates dimension and fact, because
+both follow the batch's candidates and not just the newly inserted trips.
 
 After each batch the time dimension receives the batch's new minutes, and
 the fact rewrites the year partitions from the batch's earliest pickup year
@@ -68,23 +69,32 @@ def _merged_files(lake: Lakehouse) -> set[str]:
 
 
 def merge_batch(lake: Lakehouse, lines: DataFrame, files: list[str]) -> DataFrame:
-    """Merge the lines of ``files`` into silver; return the inserted rows (stored)."""
+    """Merge the lines of ``files`` into silver; return the batch's trips, new or not (stored)."""
     picked = lines.where(F.col("source_file").isin(*files)).drop("source_file")
-    batch = dedup_by_key(silver.silver_candidates(picked), "trip_id")
+    batch = dedup_by_key(silver.silver_candidates(picked), "trip_id").checkpoint(eager=True)
+    inserted = batch
     if lake.exists(SILVER_LAYER, SILVER_TABLE):
-        present = lake.read(SILVER_LAYER, SILVER_TABLE).select("trip_id")
-        batch = batch.join(present, "trip_id", "left_anti")
-    inserted = batch.checkpoint(eager=True)
+        # a trip's id holds its pickup time, so its repeats lie in the batch's own span
+        span = batch.agg(F.min("pickup_datetime").alias("a"), F.max("pickup_datetime").alias("b")).first()
+        present = (lake.read(SILVER_LAYER, SILVER_TABLE)
+                   .where(F.col("pickup_datetime").between(F.lit(span["a"]), F.lit(span["b"])))
+                   .select("trip_id"))
+        # stored before the append, which changes the files that the join reads
+        inserted = batch.join(present, "trip_id", "left_anti").checkpoint(eager=True)
     lake.write(inserted, SILVER_LAYER, SILVER_TABLE, mode="append")
+    return batch
+
+
+def record_merged(lake: Lakehouse, files: list[str]) -> None:
+    """Note ``files`` as merged, once everything that follows from them is stored."""
     ledger = lake.spark.createDataFrame([(f,) for f in files], "source_file string") \
         .withColumn("merged_at", F.current_timestamp())
     lake.write(ledger, SILVER_LAYER, LEDGER_TABLE, mode="append")
-    return inserted
 
 
-def append_new_minutes(lake: Lakehouse, inserted: DataFrame) -> None:
-    """Append minutes of ``inserted`` pickups that the time dimension lacks."""
-    minutes = gold.dim_datetime(inserted)
+def append_new_minutes(lake: Lakehouse, batch: DataFrame) -> None:
+    """Append minutes of ``batch`` pickups that the time dimension lacks."""
+    minutes = gold.dim_datetime(batch)
     if lake.exists(GOLD_LAYER, "dim_datetime"):
         known = lake.read(GOLD_LAYER, "dim_datetime").select("datetime_id")
         minutes = minutes.join(known, "datetime_id", "left_anti")
@@ -93,14 +103,14 @@ def append_new_minutes(lake: Lakehouse, inserted: DataFrame) -> None:
                mode="append", partition_by=["year"])
 
 
-def refresh_fact(lake: Lakehouse, inserted: DataFrame) -> int | None:
-    """Rewrite fact partitions from the earliest inserted pickup year onward.
+def refresh_fact(lake: Lakehouse, batch: DataFrame) -> int | None:
+    """Rewrite fact partitions from the batch's earliest pickup year onward.
 
     Ids of earlier years cannot change, so numbering restarts after the
     number of fact rows stored for those years. Returns the first year
-    rewritten (None when nothing was inserted).
+    rewritten (None for a batch without trips).
     """
-    first = inserted.agg(F.min(F.year("pickup_datetime")).alias("y")).first()["y"]
+    first = batch.agg(F.min(F.year("pickup_datetime")).alias("y")).first()["y"]
     if first is None:
         return None
     offset = 0
@@ -123,11 +133,12 @@ def merge_new_files(lake: Lakehouse, lines: DataFrame, deliveries: DataFrame,
         todo = [f for f in files if f not in done]
         if not todo:
             continue
-        inserted = merge_batch(lake, lines, todo)
+        batch = merge_batch(lake, lines, todo)
         if options.update_time_dimension:
-            append_new_minutes(lake, inserted)
+            append_new_minutes(lake, batch)
         if options.refresh_fact:
-            year = refresh_fact(lake, inserted)
+            year = refresh_fact(lake, batch)
             log.info("fact rewritten from year %s", year)
+        record_merged(lake, todo)
         merged += len(todo)
     return merged

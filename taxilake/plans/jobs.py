@@ -83,7 +83,7 @@ def incremental_bronze_load(spark: SparkSession, source_dir: str,
         step = (span["hi"] - span["lo"]) / runs
         for i in range(1, runs + 1):
             cutoff = span["hi"] if i == runs else span["lo"] + step * i
-            bronze.incremental_load(lake, deliveries, lines, cutoff, run_id=f"run{i:04d}")
+            bronze.incremental_load(lake, deliveries, lines, cutoff)
     return bronze.loaded_file_counts(lake, deliveries)
 
 
@@ -107,6 +107,12 @@ def delivery_lag_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.delivery_lag_report(src.deliveries(), src.zone_lines(), src.gps_lines())
 
 
+def zone_layout_misbinding_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    src = Sources(spark, source_dir)
+    return audits.zone_layout_misbinding_report(src.zone_lines(),
+                                                bronze.delivery_header_check(src.deliveries()))
+
+
 def zone_lookup_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     return audits.zone_lookup_conflicts(Sources(spark, source_dir).zone_lookup())
 
@@ -188,9 +194,10 @@ def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def write_quality_report(lake: Lakehouse, tables, suite) -> DataFrame:
-    report = quality_report(tables, suite)
-    stored = write_quality(lake, report)
-    return stored.drop("checked_at")
+    """Store a suite's results and return this run's only."""
+    report = quality_report(tables, suite).checkpoint(eager=True)
+    write_quality(lake, report)
+    return report
 
 
 def unified_silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -232,8 +239,8 @@ def gps_pickup_grid_density(spark: SparkSession, source_dir: str) -> DataFrame:
     lon, lat = F.col("lon"), F.col("lat")
     kept = valid.where(lon.isNotNull() & lat.isNotNull() & ~F.isnan(lon) & ~F.isnan(lat)
                        & ~((lon == 0) & (lat == 0)))
-    dec_lon = parse_decimal("pickup_longitude", 38, 12)
-    dec_lat = parse_decimal("pickup_latitude", 38, 12)
+    dec_lon = parse_decimal("pickup_longitude", 30, 20)
+    dec_lat = parse_decimal("pickup_latitude", 30, 20)
     cells = kept.select(F.year("pickup_datetime").alias("year"),
                         F.floor(dec_lon * 100).cast("int").alias("lon_cell"),
                         F.floor(dec_lat * 100).cast("int").alias("lat_cell"))
@@ -420,6 +427,11 @@ def revenue_by_payment_year(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.revenue_by_payment_year(_star(spark, source_dir)[1])
 
 
+def revenue_by_vendor_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    p = pipeline(spark, source_dir)
+    return reports.revenue_by_vendor_year(p.fact, gold.dim_vendor(spark))
+
+
 def airport_trips_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.airport_trips_summary(_star(spark, source_dir)[1])
 

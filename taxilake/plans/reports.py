@@ -27,12 +27,11 @@ MEASURE_RANGES = (
 )
 # Quantile sketches: relative accuracy 1/QUANTILE_ACCURACY of the rank.
 QUANTILE_ACCURACY = 10_000
-DISTINCT_RSD = 0.01
+# 2 ** 14 registers for each day's sketch of distinct trips.
+DISTINCT_SKETCH_BITS = 14
 # Dimension key sets up to this many keys are broadcast to the fact scan; the
 # minute dimension holds at most about half a million keys per year.
 KEY_BROADCAST_ROWS = 2_000_000
-# Days with fewer candidate rows than this are counted exactly.
-EXACT_DISTINCT_BELOW = 10_000
 
 
 def _count():
@@ -249,28 +248,16 @@ def approx_duration_quantiles_by_hour(star: DataFrame) -> DataFrame:
                                    for i, n in enumerate(("p25", "p50", "p75", "p95"))]))
 
 
-def approx_distinct_trips_by_day(candidates: DataFrame, exact_below: int = EXACT_DISTINCT_BELOW) -> DataFrame:
-    """Distinct trips per pickup day, estimated with HyperLogLog++.
+def approx_distinct_trips_by_day(candidates: DataFrame) -> DataFrame:
+    """Distinct trips per pickup day, from one sketch per day.
 
-    A sketch's error is relative only for large counts: on a day with a few
-    dozen trips a single register collision is already several percent. Days
-    with fewer than ``exact_below`` candidate rows are therefore counted
-    exactly, in a second pass over just those days' (day, trip_id) pairs;
-    larger days keep the sketch. The pairs are checkpointed once, so the
-    candidates are computed a single time.
+    The sketch counts a few hundred ids exactly and is within about two percent beyond,
+    so quiet and busy days go the same way.
     """
-    pairs = candidates.select(F.to_date("pickup_datetime").alias("pickup_date"), "trip_id")
-    state_root(candidates.sparkSession)
-    pairs = pairs.checkpoint(eager=True)
-    est = (pairs.groupBy("pickup_date")
-           .agg(F.count(F.lit(1)).alias("candidate_rows"),
-                F.approx_count_distinct("trip_id", DISTINCT_RSD).cast("long").alias("_approx")))
-    small = est.where(F.col("candidate_rows") < exact_below).select("pickup_date")
-    exact = (pairs.join(broadcast_if_small(small), "pickup_date", "left_semi")
-             .groupBy("pickup_date").agg(F.count_distinct("trip_id").alias("_exact")))
-    return (est.join(exact, "pickup_date", "left")
-            .select("pickup_date", "candidate_rows",
-                    F.coalesce("_exact", "_approx").cast("long").alias("approx_trips")))
+    sketch = F.hll_sketch_agg("trip_id", F.lit(DISTINCT_SKETCH_BITS))
+    return (candidates.groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
+            .agg(F.count(F.lit(1)).alias("candidate_rows"),
+                 F.hll_sketch_estimate(sketch).cast("long").alias("approx_trips")))
 
 
 # keys -------------------------------------------------------------------------
@@ -323,3 +310,14 @@ def orphan_key_report(fact, vendors, payments, locations, times) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# vendors ----------------------------------------------------------------------
+
+def revenue_by_vendor_year(fact: DataFrame, vendors: DataFrame) -> DataFrame:
+    """Trips, revenue and tips per vendor and year; unlisted vendor ids have no name."""
+    sums = fact.groupBy("year", "vendor_id").agg(
+        _count(), F.sum("total_amount").alias("revenue"), F.sum("tip_amount").alias("tips"))
+    names = F.broadcast(vendors.select("vendor_id", "vendor_name"))  # a handful of fixed rows
+    return (sums.join(names, "vendor_id", "left")
+            .select("year", "vendor_id", "vendor_name", "trips", "revenue", "tips"))

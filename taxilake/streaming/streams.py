@@ -76,8 +76,8 @@ def silver_stream(spark: SparkSession, bronze_table: str, table: str, checkpoint
     """Bronze v2 stream to silver: steps 1-4, then first occurrence of each trip_id.
 
     ``dropDuplicates`` without a watermark keeps every seen trip id in the
-    state store, so a repeat is dropped however late it arrives. At large
-    scale run it on the RocksDB state store provider.
+    state store (on disk, see ``taxilake.session``), so a repeat is dropped however
+    late it arrives.
     """
     bronze = _read_files(spark, bronze_table, BRONZE_STREAM_SCHEMA, DOWNSTREAM_FILES_PER_BATCH)
     rows = silver.silver_candidates(bronze.select(*ZONE.fields)).dropDuplicates(["trip_id"])
@@ -86,25 +86,32 @@ def silver_stream(spark: SparkSession, bronze_table: str, table: str, checkpoint
     return _run(writer, available_now)
 
 
-def _upsert(serving: str, keys: list[str]):
-    """foreachBatch sink: replace the rows of the batch's keys in the serving table.
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists; storage errors are raised, not taken for absence."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(found.getFileSystem(spark._jsc.hadoopConfiguration()).exists(found))
 
-    In update mode a batch carries the new totals of the windows it changed,
-    so replaying a batch after a failure writes the same table again.
+
+def _epoch_sink(serving: str):
+    """foreachBatch sink: keep each batch's changed windows in the batch's own partition.
+
+    Nothing written earlier is touched, and a batch replayed after a stop replaces
+    its own partition, so no stop can lose or double a window.
     """
     def write(batch: DataFrame, epoch_id: int) -> None:
-        spark = batch.sparkSession
-        try:
-            existing = spark.read.parquet(serving)
-        except Exception:
-            existing = None
-        merged = batch if existing is None else (
-            existing.join(batch.select(*keys), [existing[k].eqNullSafe(batch[k]) for k in keys],
-                          "left_anti").unionByName(batch))
-        merged.checkpoint(eager=True).write.mode("overwrite").parquet(serving)
+        (batch.withColumn("epoch", F.lit(epoch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(serving))
     return write
 
 
+def pickups_per_15min(spark: SparkSession, serving: str) -> DataFrame:
+    """The newest totals of every window and borough in the stream's serving table."""
+    values = F.struct("trips", "revenue")
+    return (spark.read.parquet(serving).groupBy("window_start", "pu_borough")
+            .agg(F.max_by(values, "epoch").alias("v"))
+            .select("window_start", "pu_borough", "v.trips", "v.revenue"))
+
+
 def pickups_per_15min_stream(spark: SparkSession, silver_table: str,
                              locations: DataFrame, serving: str, checkpoint: str,
                              available_now: bool = True) -> StreamingQuery:
@@ -121,7 +128,7 @@ def pickups_per_15min_stream(spark: SparkSession, silver_table: str,
            .agg(F.count(F.lit(1)).alias("trips"), F.sum("total_amount").alias("revenue"))
            .select(F.col("w.start").alias("window_start"), "pu_borough", "trips", "revenue"))
     writer = (agg.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-              .foreachBatch(_upsert(serving, ["window_start", "pu_borough"])))
+              .foreachBatch(_epoch_sink(serving)))
     return _run(writer, available_now)
 
 
@@ -138,11 +145,10 @@ def _late_rows_sink(state_root: str):
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         spark = batch.sparkSession
-        try:
+        prior = None
+        if path_exists(spark, state_path):
             prior = (spark.read.parquet(state_path).where(F.col("epoch") < epoch_id)
                      .agg(F.max("max_pickup").alias("m")).first()["m"])
-        except Exception:
-            prior = None
         pickup = parse_time("tpep_pickup_datetime")
         counted = batch.select("source_file", "tpep_pickup_datetime", pickup.alias("pickup")) \
             .where(F.col("pickup").isNotNull() & F.year("pickup").between(*silver.SILVER_YEARS))

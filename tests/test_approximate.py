@@ -66,7 +66,7 @@ def test_distinct_trips_within_five_percent(spark, p):
         assert abs(r.approx_trips - exact[r.pickup_date]) <= 0.05 * exact[r.pickup_date]
 
 
-INT = re.compile(r"[+-]?[0-9]+")
+INT = re.compile(r"-?[0-9]+")
 DEC = re.compile(r"([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN)")
 TS = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}")
 
@@ -123,7 +123,7 @@ def test_sketch_path_on_large_days_ignores_repeats(spark):
         F.when(F.col("id") % 2 == 0, F.lit("2019-03-04 10:00:00"))
         .otherwise(F.lit("2019-03-05 10:00:00")).cast("timestamp").alias("pickup_datetime"))
     repeated = ids.unionByName(ids.where(F.col("trip_id") < "4"))
-    out = {r.pickup_date.day: r for r in approx_distinct_trips_by_day(repeated, exact_below=0).collect()}
+    out = {r.pickup_date.day: r for r in approx_distinct_trips_by_day(repeated).collect()}
     for day in (4, 5):
         assert abs(out[day].approx_trips - 30_000) <= 0.05 * 30_000
     assert sum(r.candidate_rows for r in out.values()) == repeated.count()

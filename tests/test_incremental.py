@@ -79,13 +79,13 @@ def test_bronze_run_stopped_before_its_ledger_commit_is_redone_once(spark):
     end = datetime(2100, 1, 1)
     write = _stop_at(lake, bronze.LEDGER_TABLE)
     try:
-        bronze.incremental_load(lake, deliveries, lines, end, run_id="stopped")
+        bronze.incremental_load(lake, deliveries, lines, end)
     except Stop:
         pass
     lake.write = write
     assert not lake.exists("bronze", bronze.LEDGER_TABLE)
-    bronze.incremental_load(lake, deliveries, lines, end, run_id="rerun")
-    bronze.incremental_load(lake, deliveries, lines, end, run_id="noop")
+    bronze.incremental_load(lake, deliveries, lines, end)
+    bronze.incremental_load(lake, deliveries, lines, end)
     for layout, raw in ((ZONE, src.zone_lines()), (GPS, src.gps_lines())):
         assert bronze.committed_bronze(lake, layout).count() == raw.count()
 
@@ -156,3 +156,37 @@ def test_strict_build_fails_before_writing_and_keeps_previous_silver(spark):
     with _pytest.raises(ValueError, match="tpep_dropoff_datetime"):
         J.build_silver(lake, bad, strict_times=True)
     assert lake.read("silver", "silver_trips").collect() == before
+
+
+def test_a_stop_at_any_write_is_made_good_by_the_rerun(spark):
+    """The last batch is stopped at each write in turn; the rerun ends where a rebuild does."""
+    import pytest as _pytest
+
+    from taxilake.plans import incremental
+    from taxilake.plans.incremental import MergeOptions
+    from taxilake.plans.pipeline import Sources
+    from taxilake.sources.lakehouse import Lakehouse
+
+    src = Sources(spark, data_dir(SCALE))
+    lines, deliveries = src.zone_lines().cache(), src.deliveries()
+    full = pipeline(spark, data_dir(SCALE))
+    minutes = full.silver.select(F.date_trunc("minute", "pickup_datetime")).distinct().count()
+    batches = len(incremental.file_batches(deliveries, lines, 12))
+    options = MergeOptions(files_per_batch=12, update_time_dimension=True, refresh_fact=True)
+    for table in ("dim_datetime", "fact_trips", incremental.LEDGER_TABLE):
+        lake = Lakehouse.in_state_root(spark, "tests")
+        write, seen = lake.write, []
+
+        def stopping(df, layer, name, *args, **kwargs):
+            seen.append(name)
+            if name == table and seen.count(table) == batches:
+                raise Stop(table)
+            return write(df, layer, name, *args, **kwargs)
+
+        lake.write = stopping
+        with _pytest.raises(Stop):
+            incremental.merge_new_files(lake, lines, deliveries, options)
+        lake.write = write
+        incremental.merge_new_files(lake, lines, deliveries, options)
+        assert lake.read("gold", "dim_datetime").count() == minutes
+        assert lake.read("gold", "fact_trips").count() == full.fact.count()
