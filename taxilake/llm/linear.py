@@ -21,6 +21,7 @@ from taxilake.llm.tokens import hash_words, run_starts, text_chunks
 WORD_BITS, CHAR_BITS = 18, 16
 #: Labelled rows a model is fitted on at most.
 SAMPLE_ROWS = 8_000
+_FIT_ROWS = 500  # of the sample, taken at a time to bound the driver's memory
 
 
 @dataclass(frozen=True)
@@ -146,29 +147,35 @@ def fit(rows: list, features: int = FEATURES, grades: int = 2, ridge: float = 1e
     weights = np.zeros(features)
     if len(np.unique(y)) < 2:
         return Ordinal(weights.astype(np.float32), theta)
-    ids = np.concatenate([np.frombuffer(r["features"], np.int32) for r in rows])
-    values = np.concatenate([np.frombuffer(r["values"], np.float32) for r in rows])
-    sizes = np.array([len(r["features"]) // 4 for r in rows])
-    starts, owner = np.cumsum(sizes) - sizes, np.repeat(np.arange(len(rows)), sizes)
+    blocks = [rows[i:i + _FIT_ROWS] for i in range(0, len(rows), _FIT_ROWS)]
     seen, theta_seen = np.full(features, 1e-12), np.full(grades - 1, 1e-12)
     for _ in range(passes):
-        margin = np.add.reduceat(weights[ids] * values, starts)
-        edges = np.concatenate((np.full((len(y), 1), 0.0), _sigmoid(theta[None, :] - margin[:, None]),
-                                np.full((len(y), 1), 1.0)), axis=1)
-        low, high = edges[np.arange(len(y)), y], edges[np.arange(len(y)), y + 1]
-        chance = np.maximum(high - low, 1e-12)
-        pull = (low + high - 1) / len(y)
-        slope = np.bincount(ids, weights=values * pull[owner], minlength=features) - ridge * weights
+        slope, tilt = -ridge * weights, np.zeros(grades + 1)
+        for k, block in enumerate(blocks):
+            _add_slopes(block, y[k * _FIT_ROWS:k * _FIT_ROWS + len(block)], len(y), weights, theta, slope, tilt)
         seen += slope ** 2
         weights += step * slope / np.sqrt(seen)
-        tilt = np.zeros(grades + 1)
-        np.add.at(tilt, y + 1, high * (1 - high) / chance / len(y))
-        np.add.at(tilt, y, -low * (1 - low) / chance / len(y))
         theta_seen += tilt[1:-1] ** 2
         theta = np.sort(theta + step * tilt[1:-1] / np.sqrt(theta_seen))
     return Ordinal(weights.astype(np.float32), theta)
 
 
+def _add_slopes(rows: list, y: np.ndarray, total: int, weights: np.ndarray, theta: np.ndarray,
+                slope: np.ndarray, tilt: np.ndarray) -> None:
+    """Add some rows' share of the log likelihood's slopes, by weight and by threshold."""
+    ids = np.frombuffer(b"".join([r["features"] for r in rows]), np.int32)
+    values = np.frombuffer(b"".join([r["values"] for r in rows]), np.float32)
+    sizes = np.array([len(r["features"]) // 4 for r in rows])
+    margin = np.add.reduceat(weights[ids] * values, np.cumsum(sizes) - sizes)
+    edges = np.concatenate((np.full((len(y), 1), 0.0), _sigmoid(theta[None, :] - margin[:, None]),
+                            np.full((len(y), 1), 1.0)), axis=1)
+    low, high = edges[np.arange(len(y)), y], edges[np.arange(len(y)), y + 1]
+    chance = np.maximum(high - low, 1e-12)
+    slope += np.bincount(ids, weights=values * np.repeat((low + high - 1) / total, sizes), minlength=len(weights))
+    np.add.at(tilt, y + 1, high * (1 - high) / chance / total)
+    np.add.at(tilt, y, -low * (1 - low) / chance / total)
+
+
 def calibrate(margin: np.ndarray, y: np.ndarray, rounds: int = 50) -> tuple[float, float]:
     """Platt's slope and offset, so sigmoid(slope * margin + offset) is a probability."""
     positive = y.sum()

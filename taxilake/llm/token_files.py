@@ -35,8 +35,8 @@ END_ID = 2
 #: Documents that the shared dictionary is trained on, at most.
 SAMPLE_DOCS = 2_000
 DICTIONARY_BYTES = 64 << 10
-#: Bytes of ids in a file, about.
-FILE_BYTES = 64 << 20
+#: Bytes of text whose ids share a file, about.
+FILE_BYTES = 16 << 20
 _HEAD = "<4s16sH"
 _HEAD_BYTES = struct.calcsize(_HEAD)
 _MAGIC = b"TOK1"
@@ -98,7 +98,7 @@ def _encoder(tokenizer_file: str, id_type: str) -> PieceCodes:
     return PieceCodes(encode)
 
 
-def _encoded(docs: DataFrame, tokenizer_file: str, files: TokenFiles | None, id_type: str) -> DataFrame:
+def _encode_texts(tokenizer_file: str, files: TokenFiles | None, id_type: str):
     """(doc_id, n_tokens, frame) of every whole text; without ``files`` the frame is the plain ids."""
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes = _encoder(tokenizer_file, id_type)
@@ -112,15 +112,15 @@ def _encoded(docs: DataFrame, tokenizer_file: str, files: TokenFiles | None, id_
                      pa.array([len(i) // len(end) for i in ids]), pa.array([press(i) for i in ids], pa.binary())],
                     names=["doc_id", "n_tokens", "frame"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        run, "doc_id bigint, n_tokens bigint, frame binary")
+    return run
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, id_type: str, limit: int = SAMPLE_DOCS) -> bytes:
     """A zstandard dictionary for serialized ids, from documents chosen by the hash of their id."""
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    frames = [bytes(r["frame"])[:DICTIONARY_BYTES]
-              for r in _encoded(sample, tokenizer_file, None, id_type).select("frame").collect()]
+    sample = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    encoded = sample.mapInArrow(_encode_texts(tokenizer_file, None, id_type),
+                                "doc_id bigint, n_tokens bigint, frame binary")
+    frames = [bytes(r["frame"])[:DICTIONARY_BYTES] for r in encoded.select("frame").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sorted(frames)).as_bytes()
     except zstandard.ZstdError:  # too few or too short documents for one
@@ -132,13 +132,15 @@ def train_dictionary(docs: DataFrame, tokenizer_file: str, id_type: str, limit:
 _FILE = "file string, first_id bigint, docs bigint, tokens bigint"
 
 
-def _write_partition(files: TokenFiles):
+def _write_partition(files: TokenFiles, tokenizer_file: str):
+    encode = _encode_texts(tokenizer_file, files, files.id_type)
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = os.path.join(files.folder, f"{uuid.uuid4().hex}.part")
         ids, counts, ends, at = [], [], [], _HEAD_BYTES
         with open(own, "wb") as out:
             out.write(struct.pack(_HEAD, _MAGIC, files.key, np.dtype(files.id_type).itemsize))
-            for batch in batches:
+            for batch in encode(batches):
                 for doc_id, n, frame in zip(*(c.to_pylist() for c in batch.columns)):
                     out.write(frame)
                     at += len(frame)
@@ -180,10 +182,11 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, folder: str | None = None
     with open(os.path.join(folder, f"{files.key.hex()}.dict"), "wb") as out:
         out.write(files.dictionary)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    written = (_encoded(docs, tokenizer_file, files, id_type)
-               .repartitionByRange(max(1, -(-size // FILE_BYTES)), "doc_id", F.xxhash64("frame"))
-               .sortWithinPartitions("doc_id", F.xxhash64("frame"))
-               .mapInArrow(_write_partition(files), _FILE)).collect()  # a row per file
+    # texts are put in order first: range partitioning reads its input twice, and encoding is dear
+    written = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+               .repartitionByRange(max(1, -(-size // FILE_BYTES)), "doc_id", F.xxhash64("text"))
+               .sortWithinPartitions("doc_id", F.xxhash64("text"))
+               .mapInArrow(_write_partition(files, tokenizer_file), _FILE)).collect()  # a row per file
     rows, start = [], 0
     # files follow each other by their place in the range partitioning, which collect() keeps
     for r in written:
