@@ -8,8 +8,11 @@ class only, so a bucket of n classes costs n candidate pairs.
 
 A member that turns out unlike its bucket's centre may still resemble another
 member. Those left in a different component than the centre are compared with
-the bucket's other members, unless the Jaccard distances to the centre, a
-metric, already rule the pair out.
+the bucket's other members, unless the pair is already ruled out by the Jaccard
+distances to the centre, a metric, or by sketches of both sets. A sketch has one
+bit per slot that some shingle falls in: two sets differ in at least as many
+shingles as their sketches differ in bits, so no link is lost and only pairs
+that may be links need their texts.
 """
 
 from __future__ import annotations
@@ -26,6 +29,7 @@ from taxilake.llm.tokens import combine, hash_words, run_starts, text_chunks
 from taxilake.session import state_root
 
 BINS, BANDS, ROWS = 256, 42, 6
+SKETCH_BITS = 2048
 _ROW_BITS = np.uint64(12)  # of a text's place in its chunk
 _HASH_BITS = np.uint64(52)
 
@@ -64,6 +68,13 @@ def _walks() -> np.ndarray:
     return np.random.default_rng(20_011).integers(0, BINS, (1024, BINS))
 
 
+def _sketches(keys: np.ndarray, n: int) -> np.ndarray:
+    """The sketches of ``n`` texts' shingle sets, 64 bits to a number."""
+    bits = np.zeros((n, SKETCH_BITS), bool)
+    bits[(keys >> _HASH_BITS).astype(np.int64), (keys % np.uint64(SKETCH_BITS)).astype(np.int64)] = True
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
 def _bands(keys: np.ndarray, n: int, walks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Shingle count, set fingerprint and band hashes of ``n`` texts."""
     owner = (keys >> _HASH_BITS).astype(np.int64)
@@ -94,21 +105,24 @@ def _bands(keys: np.ndarray, n: int, walks: np.ndarray) -> tuple[np.ndarray, np.
 
 
 def signatures(docs: DataFrame, width: int, id_col: str = "doc_id") -> DataFrame:
-    """(id, n_shingles, set_print, bands) of every whole text; null texts are empty."""
+    """(id, n_shingles, set_print, bands, sketch) of every whole text; null texts are empty."""
+    def lists(rows: np.ndarray) -> pa.ListArray:
+        return pa.ListArray.from_arrays(np.arange(0, rows.size + 1, rows.shape[1], dtype=np.int32), pa.array(rows.ravel()))
+
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         walks = _walks()
         for batch in batches:
             for start, texts in text_chunks(batch):
-                counts, prints, bands = _bands(shingle_sets(texts, width), len(texts), walks)
+                keys = shingle_sets(texts, width)
+                counts, prints, bands = _bands(keys, len(texts), walks)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(texts)), pa.array(counts),
                      pa.array([p.tobytes() for p in prints], pa.binary()),
-                     pa.ListArray.from_arrays(np.arange(0, len(texts) * BANDS + 1, BANDS, dtype=np.int32),
-                                              pa.array(bands.ravel()))],
-                    names=["id", "n_shingles", "set_print", "bands"])
+                     lists(bands), lists(_sketches(keys, len(texts)))],
+                    names=["id", "n_shingles", "set_print", "bands", "sketch"])
 
     return docs.select(F.col(id_col).cast("long").alias("id"), "text").mapInArrow(
-        run, "id bigint, n_shingles bigint, set_print binary, bands array<bigint>")
+        run, "id bigint, n_shingles bigint, set_print binary, bands array<bigint>, sketch array<bigint>")
 
 
 def _overlaps(pairs: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -163,15 +177,19 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80, id_col:
     alike = F.expr(f"100 * common >= {percent} * total")
     links = near.where(alike).select("a", "b")
     first = connected_components(links)
-    rest = _unsettled(buckets, near, first, 1 - percent / 100)
+    sets = worded.select(F.col("id").alias("rep"), F.col("n_shingles").alias("n"), "sketch")
+    rest = _unsettled(buckets, near, first, sets, percent)
     more = _overlaps(rest, texts, width).where(alike).select("a", "b")
     found = connected_components(links.union(more).union(copies))
     return (signed.select("id", "n_shingles").join(found.withColumnRenamed("node", "id"), "id", "left")
             .select("id", "n_shingles", F.coalesce("component", "id").alias("component_id")))
 
 
-def _unsettled(buckets: DataFrame, near: DataFrame, found: DataFrame, reach: float) -> DataFrame:
-    """Pairs of one bucket in different components that the distances to its centre allow."""
+def _unsettled(buckets: DataFrame, near: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of one bucket in different components that may still be links.
+
+    The distances to the bucket's centre and the sketches of both sets must allow it.
+    """
     part = found.select(F.col("node").alias("rep"), F.col("component").alias("part"))
     far = near.select(F.col("a").alias("centre"), F.col("b").alias("rep"),
                       (1 - F.col("common") / F.col("total")).alias("distance"))
@@ -180,11 +198,17 @@ def _unsettled(buckets: DataFrame, near: DataFrame, found: DataFrame, reach: flo
                       F.coalesce("distance", F.lit(0.0)).alias("distance"), "centre")
               .join(part.select(F.col("rep").alias("centre"), F.col("part").alias("main")), "centre", "left")
               .withColumn("main", F.coalesce("main", "centre")))
-    apart = placed.where("part != main").select("bucket", *(F.col(c).alias(f"x_{c}") for c in ("rep", "part", "distance")))
+    contested = placed.where("part != main").select("bucket").distinct()
+    placed = (placed.where("rep != centre").join(contested, "bucket", "left_semi")
+              .join(sets.dropDuplicates(["rep"]), "rep").checkpoint())
+    apart = placed.where("part != main").select("bucket", *(F.col(c).alias(f"x_{c}") for c in (
+        "rep", "part", "distance", "n", "sketch")))
+    differing = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("x_sketch")[i])) for i in range(SKETCH_BITS // 64))
     return (placed.join(apart, "bucket")
-            .where((F.col("part") != F.col("x_part")) & (F.col("rep") != F.col("centre"))
+            .where((F.col("part") != F.col("x_part"))
                    & ((F.col("part") == F.col("main")) | (F.col("rep") < F.col("x_rep")))
-                   & (F.abs(F.col("distance") - F.col("x_distance")) <= reach + 1e-9))
+                   & (F.abs(F.col("distance") - F.col("x_distance")) <= 1 - percent / 100 + 1e-9)
+                   & ((100 + percent) * differing <= (100 - percent) * (F.col("n") + F.col("x_n"))))
             .select(F.least("rep", "x_rep").alias("a"), F.greatest("rep", "x_rep").alias("b")).distinct())
 
 

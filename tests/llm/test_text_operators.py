@@ -116,6 +116,28 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert near_dedup.near_duplicates(empty(spark)).count() == 0
 
 
+def test_near_duplicates_link_members_unlike_their_centre(spark):
+    """Variants of one made-up text, most of them too unlike each other to be linked."""
+    rng = random.Random(5)
+    base = [f"b{i}" for i in range(120)]
+    rows = []
+    for i in range(150):
+        own = list(base)
+        for at in rng.sample(range(120), 2 if i % 3 == 0 else 5):
+            own[at] = f"v{i}x{at}"
+        rows.append((i, " ".join(own)))
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in (t.split() for _, t in rows)]
+    root = list(range(len(rows)))
+    for a in range(len(rows)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert 1 < len(set(root)) < len(rows)
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=3, percent=85)
+    assert {r.id: r.component_id for r in found.collect()} == dict(enumerate(root))
+
+
 def test_quality_counts_and_verdicts(spark):
     good = [(i, " ".join(f"word{(i * j) % 97}x{j}" for j in range(60)), 1) for i in range(40)]
     poor = [(100 + i, " ".join(f"buy### {i * j} now$$$" for j in range(40)), 0) for i in range(40)]
