@@ -1,10 +1,10 @@
-"""Near-duplicate embeddings of one label, by a small-world graph per shard.
+"""Near-duplicate embeddings of one label, by comparing all of its vectors.
 
 Equal vectors are folded into one class first. The classes of a label are dealt into
-shards of a bounded size, each with a graph of its own, and every shard is searched for
-every class of its label, in blocks. Each block audits itself: for some of its queries all
-vectors of the shard are compared, and the beam widens until those links are found. Pairs
-count once their cosine in double precision reaches the threshold.
+shards of a bounded size, and every shard is compared with every class of its label, in
+blocks, so no link is missed. A matrix product in single precision finds the candidates;
+pairs count once their cosine in double precision reaches the threshold. At this shard size
+the product takes less time than searching a graph of neighbours, which also misses links.
 
 A task returns, for each vector, its number of links and one vector it is joined to, so the
 output grows with the vectors and not with the links among them.
@@ -21,14 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.llm.components import connected_components
-from taxilake.llm.hnsw import build, within
 from taxilake.session import state_root
 
 #: Classes in a shard, on average.
 SHARD_VECTORS = 8_000
 BLOCK = 1_024
-AUDITED, MIN_RECALL, FIRST_BEAM, WIDEST_BEAM = 64, 0.99, 16, 256
-_SLACK = 1e-4  # single precision's error while searching
+_SLACK = 1e-4  # more than single precision's error
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -36,31 +34,13 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 
 def _pack(part: pd.DataFrame) -> pd.DataFrame:
-    """One row with a shard's ids, copies, vectors and graph."""
-    # in order of id, near copies would come together and leave the graph in cliques
-    part = part.sort_values("rep").sample(frac=1, random_state=11)
+    """One row with a shard's ids, copies and vectors."""
     vectors = np.stack(part["embedding"].to_numpy()).astype(np.float64)
-    graph = build(_unit(vectors).astype(np.float32))
-    body = (part["rep"].to_numpy(np.int64), part["copies"].to_numpy(np.int64), vectors,
-            graph.members, graph.links)
+    body = part["rep"].to_numpy(np.int64), part["copies"].to_numpy(np.int64), vectors
     return pd.DataFrame({"label": [part["label"].iloc[0]], "shard": [part["shard"].iloc[0]],
                          "n": [len(part)], "body": [pickle.dumps(body)]})
 
 
-def _search(graph, queries: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Similar pairs, with a beam wide enough for the audited queries."""
-    audited = np.linspace(0, len(queries) - 1, min(AUDITED, len(queries))).astype(int)
-    true = int((queries[audited] @ graph.vectors.T >= least).sum())
-    width = FIRST_BEAM
-    while True:
-        q, at = within(graph, queries, least, width)
-        if np.isin(q, audited).sum() >= MIN_RECALL * true:
-            return q, at
-        width *= 2
-        if width > WIDEST_BEAM:  # a graph this poor: compare the block with the whole shard
-            return np.nonzero(queries @ graph.vectors.T >= least)
-
-
 def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each linked vector and the smallest one that these links join it to."""
     nodes, ends = np.unique(np.concatenate((a, b)), return_inverse=True)
@@ -80,18 +60,15 @@ def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _link_blocks(threshold: float):
-    from taxilake.llm.hnsw import Graph
-
     def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for own, other, block in zip(batch["own"], batch["other"], batch["block"]):
-                ids, copies, vectors, members, links = pickle.loads(own)
+                ids, copies, vectors = pickle.loads(own)
                 unit = _unit(vectors)
-                graph = Graph(unit.astype(np.float32), members, links)
-                theirs, _, asked, _, _ = pickle.loads(other)
+                theirs, _, asked = pickle.loads(other)
                 part = slice(block * BLOCK, (block + 1) * BLOCK)
                 theirs, asked = theirs[part], _unit(asked[part])
-                q, at = _search(graph, asked.astype(np.float32), threshold - _SLACK)
+                q, at = np.nonzero(asked.astype(np.float32) @ unit.astype(np.float32).T >= threshold - _SLACK)
                 sure = theirs[q] != ids[at]
                 for i in range(0, len(q), BLOCK * 64):
                     near = slice(i, i + BLOCK * 64)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 
-from taxilake.llm.embedding_dedup import near_duplicate_vectors
+from taxilake.llm.embedding_dedup import SHARD_VECTORS, near_duplicate_vectors
 
 
 def test_links_and_components_match_brute_force(spark):
@@ -33,8 +34,30 @@ def test_links_and_components_match_brute_force(spark):
     assert len(got) == len(rows)
     found = sum(r.n_links for r in got)
     true = sum(map(len, links.values()))
-    assert true > 1000 and 0.99 * true <= found <= true
+    assert true > 1000 and found == true
     for r in got:
         assert r.component_id == (smallest(r.vec_id) if r.vec_id in links else r.vec_id)
-        assert r.n_links <= len(links.get(r.vec_id, []))
+        assert r.n_links == len(links.get(r.vec_id, []))
     assert near_duplicate_vectors(vectors.limit(0)).count() == 0
+
+
+def test_rare_pairs_across_full_shards_are_all_found(spark):
+    """Most vectors are merely alike, crowded around few centres; their near copies lie in other shards."""
+    rng = np.random.default_rng(8)
+    n = 3 * SHARD_VECTORS - 1000
+    base = rng.normal(size=(30, 64))[rng.integers(0, 30, n)] + rng.normal(size=(n, 64)) * 0.22
+    every = np.concatenate([base, base[:1000] + rng.normal(size=(1000, 64)) * 0.01]).astype(np.float32)
+    unit = every.astype(np.float64)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    pairs = [np.argwhere(unit[i:i + 1000] @ unit.T >= 0.98) + (i, 0) for i in range(0, len(unit), 1000)]
+    a, b = np.concatenate(pairs).T
+    links = np.bincount(a, minlength=len(unit)) - 1  # without itself
+    smallest, before = np.arange(len(unit)), None
+    while not np.array_equal(smallest, before):
+        before = smallest.copy()
+        np.minimum.at(smallest, a, before[b])
+    assert 2000 <= links.sum() < len(unit)
+    vectors = spark.createDataFrame(pd.DataFrame({"vec_id": np.arange(len(unit)), "embedding": every.tolist(), "label": 1}))
+    got = near_duplicate_vectors(vectors).toPandas().sort_values("vec_id")
+    assert (got["n_links"].to_numpy() == links).all()
+    assert (got["component_id"].to_numpy() == smallest).all()
