@@ -236,7 +236,7 @@ def shared_path(folder: str) -> str:
     return url.path
 
 
-def train(docs: DataFrame, order: int = 2, model_dir: str | None = None) -> Model:
+def train(docs: DataFrame, order: int = 3, model_dir: str | None = None) -> Model:
     """Count the n-grams of ``docs.text`` and store the model in a new folder of ``model_dir``.
 
     ``model_dir`` defaults to the session's shared checkpoint folder. A null text

@@ -91,6 +91,15 @@ def test_language_model_matches_the_formulas(spark, docs, order):
     assert ngram_lm.score(empty(spark), ngram_lm.train(empty(spark))).count() == 0
 
 
+def test_corpus_scores_use_two_words_of_context(spark, tmp_path):
+    """What follows "b" depends on the word before it, so only longer contexts can tell."""
+    rows = [(i, " ".join(["a b c", "d b e"][i % 2] for _ in range(3))) for i in range(200)]
+    rows += [(1000, "a b c"), (1001, "a b e")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r.score for r in ngram_lm.corpus_perplexity(spark, str(tmp_path)).collect()}
+    assert got[1000] > got[1001] + 1
+
+
 def test_near_duplicates_match_brute_force(spark, docs):
     sets = {}
     for r in docs.where("doc_id IS NOT NULL").collect():
