@@ -29,11 +29,13 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, source_dir: str) -
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Keep one document of each group that shares 80 percent of its five-word shingles.
 
-    Of rows with the same id and text one stays; documents without an id all stay.
+    Rows that share an id but not the text are documents of their own. Of rows with the same
+    id and text one stays; documents without an id all stay.
     """
-    found = near_dedup.near_duplicates(docs, width=5, percent=80)
-    first = found.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("doc_id")).distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+    found = near_dedup.near_duplicates(keyed, width=5, percent=80, id_col="_key")
+    first = found.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("_key")).distinct()
+    kept = keyed.join(first, "_key", "left_semi").dropDuplicates(["_key", "doc_id"]).drop("_key")
     return kept.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
 
 

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from taxilake.llm import bpe, chat, near_dedup, ngram_lm, packing, quality_rules, site_quality, token_files, toxicity
 from taxilake.llm.linear import labelled_sample
 from taxilake.llm.tokens import hash_words
@@ -225,6 +226,15 @@ def test_chat_windows_read_back_and_keep_their_budget(spark):
     assert all(w.text.startswith("[ROLE]system") for w in stored if w.conv_id is not None and w.conv_id < 12 and w.conv_id % 2)
 
 
+def test_different_texts_with_one_id_all_stay(spark):
+    a, b, c = (" ".join(WORDS[i:i + 20]) for i in (0, 20, 40))
+    rows = [(1, a), (1, b), (1, a), (2, b), (3, c), (None, c), (None, c)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()
+    assert sorted(r.text.split()[0] for r in got) == ["w0", "w20", "w40", "w40", "w40"]
+    assert sum(r.doc_id is None for r in got) == 2
+
+
 def test_packing_places_every_token_once(spark, docs):
     out = packing.pack_documents(docs, lengths=(64, 128, 256), group_pieces=50).collect()
     want = Counter()
