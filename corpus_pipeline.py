@@ -41,7 +41,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Place every document in training sequences of several permitted lengths."""
-    return packing.pack_documents(docs)
+    return packing.pack_by_tokenizer(docs)
 
 
 STAGES = [

@@ -9,6 +9,7 @@ length that holds its contents. Only lengths travel, never texts.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Sequence
 
 import numpy as np
@@ -16,6 +17,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from taxilake.llm.token_files import token_counts
+from taxilake.session import state_root
+
 LENGTHS = (512, 1024, 2048, 4096)
 #: Pieces in a packing group, on average.
 GROUP_PIECES = 20_000
@@ -107,6 +111,20 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, n_tokens:
              "sequence_length bigint")
 
 
+def pack_by_tokenizer(docs: DataFrame) -> DataFrame:
+    """Pack ``docs`` by the tokens that a model reads.
+
+    The vocabulary is the file ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names. Where
+    that is not set there is no tokenizer to ask, and lengths are in words.
+    """
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        return pack_documents(docs)
+    state_root(docs.sparkSession)
+    sized = token_counts(docs, os.path.join(folder, "byte_bpe_50k.json")).checkpoint()
+    return pack_documents(sized, n_tokens=F.col("n_tokens"))
+
+
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's place in the packed training sequences."""
-    return pack_documents(spark.read.parquet(f"{source_dir}/documents.parquet"))
+    return pack_by_tokenizer(spark.read.parquet(f"{source_dir}/documents.parquet"))

@@ -115,6 +115,12 @@ def _encode_texts(tokenizer_file: str, files: TokenFiles | None, id_type: str):
     return run
 
 
+def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """(doc_id, n_tokens) of every row of ``docs``: its text's tokens and the end token."""
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
+        _encode_texts(tokenizer_file, None, "uint32"), "doc_id bigint, n_tokens bigint, frame binary").drop("frame")
+
+
 def train_dictionary(docs: DataFrame, tokenizer_file: str, id_type: str, limit: int = SAMPLE_DOCS) -> bytes:
     """A zstandard dictionary for serialized ids, from documents chosen by the hash of their id."""
     sample = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)

@@ -255,6 +255,21 @@ def test_packing_places_every_token_once(spark, docs):
     assert packing.pack_documents(empty(spark)).count() == 0
 
 
+def test_corpus_is_packed_by_the_tokenizers_tokens(spark, docs, tmp_path):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = Counter()
+    for r in docs.collect():
+        want[r.doc_id] += len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) + 1
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for out in (packing.packed_documents(spark, str(tmp_path)), corpus_pipeline.pack_sequences(spark, docs, "")):
+        got = Counter()
+        for r in out.collect():
+            got[r.doc_id] += r.n_tokens
+        assert got == want
+
+
 def test_token_files_hold_what_the_tokenizer_says(spark, docs):
     from tokenizers import Tokenizer
 
