@@ -242,7 +242,7 @@ def _model(*sources: Counter) -> PageModel:
 def train(pages: DataFrame, sample: int = SAMPLE_PAGES) -> PageModel:
     """Count the model from the hand-labelled layouts and from ``pages`` that mark their article.
 
-    At most ``sample`` of these are taken, by the hash of their html; without any, the layouts do.
+    At most ``sample`` different ones are taken, by the hash of their html; without any, the layouts do.
     """
     hand: Counter = Counter()
     for layout in LAYOUTS:
@@ -257,8 +257,11 @@ def train(pages: DataFrame, sample: int = SAMPLE_PAGES) -> PageModel:
             yield pa.RecordBatch.from_pylist([dict(zip(("feature", "state", "n"), r)) for r in rows], schema=pa.schema(
                 [("feature", pa.string()), ("state", pa.int32()), ("n", pa.int64())]))
 
-    marked = pages.select("html").where(F.col("html").rlike(r"(?i)<(article|main)[\s>]"))
-    chosen = marked.withColumn("h", F.xxhash64("html")).orderBy("h").limit(sample).select("html")
+    marked = (pages.select("html", F.xxhash64("html").alias("h"))
+              .where(F.col("html").rlike(r"(?i)<(article|main)[\s>]")))
+    # hashes are chosen first, so only the sample's pages move
+    first = marked.select("h").distinct().orderBy("h").limit(sample)
+    chosen = marked.join(F.broadcast(first), "h").groupBy("h").agg(F.first("html").alias("html")).select("html")
     rows = (chosen.mapInArrow(run, "feature string, state int, n bigint")
             .groupBy("feature", "state").agg(F.sum("n").alias("n")).collect())
     return _model(hand, Counter({(r["feature"], r["state"]): r["n"] for r in rows}))
