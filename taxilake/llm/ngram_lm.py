@@ -1,13 +1,14 @@
 """Interpolated modified Kneser-Ney language model over hashed n-grams.
 
 Counting: tasks reduce their texts to distinct n-grams before anything is
-shuffled, as packed arrays dealt by the hash of the n-gram's history, so all
-continuations of a history meet in one shard. A shard holds a bounded share of
+shuffled, as packed blocks dealt by the hash of the n-gram's history, so all
+continuations of a history meet in one shard. A block writes each word's hash
+once and numbers its n-grams' words by it. A shard holds a bounded share of
 the histories; each order passes the distinct n-grams on to the next lower one,
 whose counts are therefore Kneser-Ney continuation counts.
 
-Storage: every shard is a set of sorted hash arrays in a shared folder. Workers
-map them into memory and look a batch's n-grams up in hash order, so a page is
+Storage: every shard is a file of sorted hash arrays in a shared folder. Workers
+map it into memory and look a batch's n-grams up in hash order, so a page is
 touched once per batch and nothing is loaded whole.
 
 The folder must be one that workers can map (a shared mount). Files are
@@ -17,6 +18,8 @@ lost executor leaves the same files.
 
 from __future__ import annotations
 
+import json
+import mmap
 import os
 import uuid
 from collections.abc import Iterable, Iterator
@@ -25,6 +28,8 @@ from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -72,50 +77,54 @@ def _tokens(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray, np.
     return hash_words(words), np.flatnonzero(real), sizes
 
 
-def _histories(tokens: np.ndarray, at: np.ndarray, order: int) -> list[np.ndarray]:
-    """Hashes of the 1 to ``order`` - 1 tokens before each position, the longest first."""
-    found: list[np.ndarray] = []
-    for k in range(1, order):
-        before = tokens[at - k]
-        found.append(combine(found[-1], before) if found else before)
-    return found[::-1]
+def _grams(tokens: np.ndarray, at: np.ndarray, order: int) -> list[np.ndarray]:
+    """The hashes of each position's token and of those before it, the nearest first."""
+    return [tokens[at - k] for k in range(order)]
+
+
+def _histories(grams: list[np.ndarray]) -> list[np.ndarray]:
+    """Hashes of the 1, 2, ... tokens before each position."""
+    found = grams[1:2]
+    for before in grams[2:]:
+        found.append(combine(found[-1], before))
+    return found
 
 
 # -- counting -----------------------------------------------------------------
 
-def _reduce(histories: list[np.ndarray], word: np.ndarray,
-            counts: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray]]:
-    """One row per (longest history, word), counts summed."""
-    key = combine(histories[0], word) if histories else word
+def _reduce(grams: list[np.ndarray], counts: list[np.ndarray]) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """One row per n-gram, counts summed."""
+    key = combine(_histories(grams)[-1], grams[0]) if len(grams) > 1 else grams[0]
     order = np.argsort(key)
     first = run_starts(key[order])
     kept = order[first]
-    summed = [np.add.reduceat(c[order], first) if len(first) else c for c in counts]
-    return [h[kept] for h in histories], word[kept], summed
+    return [g[kept] for g in grams], [np.add.reduceat(c[order], first) if len(first) else c for c in counts]
 
 
-def _pack(histories, word, counts, bits: int) -> Iterator[tuple[int, list[bytes]]]:
-    """Rows dealt into shards, each history written once with its number of words."""
-    lead = histories[0] if histories else word
-    order = np.argsort(lead)
-    lead, word = lead[order], word[order]
-    histories, counts = [h[order] for h in histories], [c[order] for c in counts]
-    bounds = np.searchsorted(_shard(lead, bits), np.arange((1 << bits) + 1))
+def _pack(grams: list[np.ndarray], counts: list[np.ndarray], bits: int) -> Iterator[tuple[int, bytes]]:
+    """Rows dealt into shards by the hash of their history, each shard's as one compressed block."""
+    shards = _shard(_histories(grams)[-1] if len(grams) > 1 else grams[0], bits)
+    order = np.argsort(shards, kind="stable")
+    bounds = np.searchsorted(shards[order], np.arange((1 << bits) + 1))
+    press = zstandard.ZstdCompressor(level=1).compress
     for shard in np.flatnonzero(np.diff(bounds)):
-        a, b = bounds[shard], bounds[shard + 1]
-        first = run_starts(lead[a:b])
-        runs = np.diff(np.append(first, b - a)).astype(np.uint32)
-        heads = [h[a:b][first].tobytes() for h in histories]
-        yield int(shard), [word[a:b].tobytes(), *(c[a:b].astype(np.uint32).tobytes() for c in counts),
-                           runs.tobytes() if heads else b"", *heads]
+        own = order[bounds[shard]:bounds[shard + 1]]
+        words, numbers = distinct(np.concatenate([g[own] for g in grams]))
+        columns = [*numbers.astype(np.uint32).reshape(len(grams), -1), *(c[own].astype(np.uint32) for c in counts)]
+        # rows with equal words side by side, and equal bytes of a column too, compress well
+        near = np.argsort(columns[min(1, len(grams) - 1)].astype(np.uint64) << np.uint64(32) | columns[len(grams) - 1])
+        planes = [c[near].view(np.uint8).reshape(-1, 4).T.tobytes() for c in columns]
+        head = np.array([len(words), len(own), len(grams)], np.int64).tobytes()
+        yield int(shard), press(b"".join([head, words.tobytes(), *planes]))
 
 
-def _unpack(parts: list[bytes]) -> tuple[list[np.ndarray], np.ndarray, list[np.ndarray]]:
-    word, count, raw, runs, *heads = parts
-    repeats = np.frombuffer(runs, np.uint32)
-    return ([np.repeat(np.frombuffer(h, np.uint64), repeats) for h in heads],
-            np.frombuffer(word, np.uint64),
-            [np.frombuffer(c, np.uint32).astype(np.int64) for c in (count, raw)])
+def _unpack(block: bytes) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    data = zstandard.ZstdDecompressor().decompress(block)
+    n_words, n, order = np.frombuffer(data, np.int64, 3).tolist()
+    words = np.frombuffer(data, np.uint64, n_words, 24)
+    columns = [np.ascontiguousarray(p.T).view(np.uint32).ravel()
+               for p in np.frombuffer(data, np.uint8, offset=24 + 8 * n_words).reshape(-1, 4, n)]
+    return [words[c] for c in columns[:order]], [c.astype(np.int64) for c in columns[order:]]
 
 
 def _pair(history: np.ndarray, word: np.ndarray, bits: int) -> np.ndarray:
@@ -128,25 +137,22 @@ def _shard(hashes: np.ndarray, bits: int) -> np.ndarray:
     return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
 
-_PACKED = "shard int, parts array<binary>, stats array<bigint>"
-_PACKED_ARROW = pa.schema([("shard", pa.int32()), ("parts", pa.list_(pa.binary())),
-                           ("stats", pa.list_(pa.int64()))])
+_PACKED = "shard int, block binary, stats array<bigint>"
+_PACKED_ARROW = pa.schema([("shard", pa.int32()), ("block", pa.binary()), ("stats", pa.list_(pa.int64()))])
 
 
-def _row(shard: int, parts: list[bytes] | None, stats: list[int] | None = None) -> pa.RecordBatch:
+def _row(shard: int, block: bytes | None, stats: list[int] | None = None) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array([v], f.type) for v, f in zip((shard, parts, stats), _PACKED_ARROW)],
+        [pa.array([v], f.type) for v, f in zip((shard, block, stats), _PACKED_ARROW)],
         schema=_PACKED_ARROW)
 
 
 def _count_texts(order: int, bits: int):
     def flush(held: list) -> Iterator[pa.RecordBatch]:
-        columns = [np.concatenate(c) for c in zip(*held)]
+        grams = [np.concatenate(c) for c in zip(*held)]
         held.clear()
-        ones = np.ones(len(columns[-1]), np.int64)
-        histories, word, (count,) = _reduce(columns[:-1], columns[-1], [ones])
-        for shard, parts in _pack(histories, word, [count, count], bits):
-            yield _row(shard, parts)
+        for shard, block in _pack(*_reduce(grams, [np.ones(len(grams[0]), np.int64)]), bits):
+            yield _row(shard, block)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list = []
@@ -154,7 +160,7 @@ def _count_texts(order: int, bits: int):
         for batch in batches:
             for _, texts in text_chunks(batch):
                 tokens, at, _ = _tokens(texts, order)
-                held.append([*_histories(tokens, at, order), tokens[at]])
+                held.append(_grams(tokens, at, order))
                 size += len(at)
                 if size >= FLUSH_TOKENS:
                     yield from flush(held)
@@ -165,17 +171,41 @@ def _count_texts(order: int, bits: int):
     return run
 
 
-def _save(folder: str, level: int, shard: int, **arrays: np.ndarray) -> None:
+def _save(folder: str, level: int, shard: int, arrays: dict[str, np.ndarray], counts: dict[str, np.ndarray]) -> None:
+    """Write a shard's arrays as one file: where each lies, as JSON, and their bytes.
+
+    Counts take one byte each; those too large for it stand beside, with their places.
+    """
+    arrays = dict(arrays)
+    for name, values in counts.items():
+        big = np.flatnonzero(values >= _BIG)
+        arrays |= {name: np.minimum(values, _BIG).astype(np.uint8), f"{name}_at": big, f"{name}_big": values[big]}
+    places, at = {}, 0
     for name, values in arrays.items():
-        path = _file(folder, level, shard, name)
-        own = f"{path}.{uuid.uuid4().hex}"
-        with open(own, "wb") as out:
-            np.save(out, values)
-        os.replace(own, path)
+        places[name] = (values.dtype.str, at, len(values))
+        at += -(-values.nbytes // 8) * 8
+    head = json.dumps(places).encode()
+    head += b" " * (-len(head) % 8)
+    path = _file(folder, level, shard)
+    own = f"{path}.{uuid.uuid4().hex}"
+    with open(own, "wb") as out:
+        out.write(len(head).to_bytes(8, "little") + head)
+        for values in arrays.values():
+            out.write(values.tobytes() + b"\0" * (-values.nbytes % 8))
+    os.replace(own, path)
+
+
+def _load(folder: str, level: int, shard: int) -> dict[str, np.ndarray]:
+    """A shard's arrays, mapped into memory. Every shard has its file, so a missing one is an error."""
+    with open(_file(folder, level, shard), "rb") as f:
+        data = mmap.mmap(f.fileno(), 0, access=mmap.ACCESS_READ)
+    size = int.from_bytes(data[:8], "little")
+    return {name: np.frombuffer(data, kind, n, 8 + size + at)
+            for name, (kind, at, n) in json.loads(data[8:8 + size]).items()}
 
 
-def _file(folder: str, level: int, shard: int, name: str) -> str:
-    return os.path.join(folder, f"{level}-{shard}-{name}.npy")
+def _file(folder: str, level: int, shard: int) -> str:
+    return os.path.join(folder, f"{level}-{shard}.ngrams")
 
 
 def _store_level(folder: str, level: int, bits: int):
@@ -186,43 +216,40 @@ def _store_level(folder: str, level: int, bits: int):
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shards: dict[int, list] = {}
+        place = TaskContext.get().partitionId()
+        if place < 1 << bits:
+            shards[place] = []  # a shard without n-grams has a file too
         for batch in batches:
             for row in batch.to_pylist():
                 if row["stats"] is not None:
                     yield _row(row["shard"], None, row["stats"])
                 else:
-                    shards.setdefault(row["shard"], []).append(row["parts"])
+                    shards.setdefault(row["shard"], []).append(row["block"])
         for shard in sorted(shards):
-            runs = [_unpack(parts) for parts in shards.pop(shard)]
-            histories, word, (count, raw) = _reduce(
-                [np.concatenate(h) for h in zip(*(r[0] for r in runs))],
-                np.concatenate([r[1] for r in runs]),
-                [np.concatenate(c) for c in zip(*(r[2] for r in runs))])
+            runs = [_unpack(block) for block in shards.pop(shard)]
+            empty = [np.empty(0, np.uint64)] * level, [np.empty(0, np.int64)]
+            grams, counts = ([np.concatenate(c) for c in zip(*side)] for side in zip(*(runs or [empty])))
             del runs
-            stats = [level, *(int((count == k).sum()) for k in (1, 2, 3, 4)),
-                     len(word), int(count.sum()), int((count >= 3).sum()), int(raw.sum())]
-            yield _row(shard, None, stats)
-            if not histories:
-                _save(folder, level, shard, key=word, count=count.astype(np.uint32),
-                      raw=raw.astype(np.uint32))
+            grams, counts = _reduce(grams, counts)
+            count, raw = counts[0], counts[-1]  # of the highest order they are the same
+            yield _row(shard, None, [level, *(int((count == k).sum()) for k in (1, 2, 3, 4)), len(count),
+                                     int(count.sum()), int((count >= 3).sum()), int(raw.sum())])
+            if level == 1:
+                _save(folder, level, shard, {"key": grams[0]}, {"count": count, "raw": raw})
                 continue
-            key = _pair(histories[0], word, bits)
+            history = _histories(grams)[-1]
+            key = _pair(history, grams[0], bits)
             order = np.argsort(key)
-            ranked = count[order]
-            big = np.flatnonzero(ranked >= _BIG)
-            _save(folder, level, shard, key=key[order], big_at=big, big=ranked[big],
-                  count=np.minimum(ranked, _BIG).astype(np.uint8))
-            del key, order, ranked
-            order = np.argsort(histories[0])
-            lead, ranked = histories[0][order], count[order]
+            arrays, stored = {"key": key[order]}, {"count": count[order]}
+            order = np.argsort(history)
+            lead, ranked = history[order], count[order]
             first = run_starts(lead)
-            total = lambda x: np.add.reduceat(x, first, dtype=np.int64).astype(np.uint32)
-            _save(folder, level, shard, history=lead[first], total=total(ranked),
-                  ones=total(ranked == 1), twos=total(ranked == 2), more=total(ranked > 2))
-            del lead, ranked, order
-            lower = _reduce(histories[1:], word, [np.ones(len(word), np.int64), raw])
-            for to, parts in _pack(*lower, bits):
-                yield _row(to, parts)
+            total = lambda x: np.add.reduceat(x, first, dtype=np.int64) if len(first) else x.astype(np.int64)
+            _save(folder, level, shard, arrays | {"history": lead[first]}, stored | {
+                "total": total(ranked), "ones": total(ranked == 1), "twos": total(ranked == 2), "more": total(ranked > 2)})
+            del key, history, lead, ranked, order, arrays, stored
+            for to, block in _pack(*_reduce(grams[:-1], [np.ones(len(count), np.int64), raw]), bits):
+                yield _row(to, block)
 
     return run
 
@@ -256,7 +283,7 @@ def train(docs: DataFrame, order: int = 3, model_dir: str | None = None) -> Mode
     sums = (rows.select(*(F.col("stats")[i].alias(f) for i, f in enumerate(fields)))
             .groupBy("level").agg(*(F.sum(f).alias(f) for f in fields[1:])).collect())
     by_level = {r["level"]: r for r in sums}
-    if not by_level:
+    if not by_level[1]["types"]:
         return Model(folder, order, bits, 0, 0, ((0.0,) * 3,) * order, (0.0, 0.0))
     discounts = tuple(_discounts(by_level[k]) for k in range(1, order + 1))
     low = by_level[1]
@@ -282,11 +309,10 @@ class _Arrays:
     def __init__(self, model: Model, level: int):
         self.model, self.level, self.open = model, level, {}
 
-    def _get(self, shard: int, name: str) -> np.ndarray | None:
-        if (shard, name) not in self.open:
-            path = _file(self.model.folder, self.level, shard, name)
-            self.open[shard, name] = np.load(path, mmap_mode="r") if os.path.exists(path) else None
-        return self.open[shard, name]
+    def _get(self, shard: int) -> dict[str, np.ndarray]:
+        if shard not in self.open:
+            self.open[shard] = _load(self.model.folder, self.level, shard)
+        return self.open[shard]
 
     def find(self, keys: np.ndarray, index: str, *names: str) -> list[np.ndarray]:
         """The values ``names`` of each key in the sorted array ``index``; 0 where it is missing."""
@@ -296,18 +322,18 @@ class _Arrays:
         shards = _shard(keys, self.model.shard_bits)
         bounds = np.searchsorted(shards, np.arange((1 << self.model.shard_bits) + 1))
         for shard in np.flatnonzero(np.diff(bounds)):
-            there = self._get(shard, index)
-            if there is None:
+            arrays = self._get(shard)
+            there = arrays[index]
+            if not len(there):
                 continue
             part = slice(bounds[shard], bounds[shard + 1])
             place = np.minimum(np.searchsorted(there, keys[part]), len(there) - 1)
             hit = there[place] == keys[part]
             at, place = order[part][hit], place[hit]
             for values, name in zip(out, names):
-                found = self._get(shard, name)[place].astype(np.int64)
-                if name == "count" and self._get(shard, "big_at") is not None:
-                    full = np.flatnonzero(found == _BIG)
-                    found[full] = self._get(shard, "big")[np.searchsorted(self._get(shard, "big_at"), place[full])]
+                found = arrays[name][place].astype(np.int64)
+                full = np.flatnonzero(found == _BIG)
+                found[full] = arrays[f"{name}_big"][np.searchsorted(arrays[f"{name}_at"], place[full])]
                 values[at] = found
         return out
 
@@ -326,7 +352,7 @@ def _log_probabilities(model: Model, levels: list[_Arrays], tokens, at) -> tuple
     flat = 1.0 / (model.types + 1)  # one more type stands for all unknown words
     chance = (_discounted(cont, model.discounts[0]) + free * flat) / total if total else np.full(len(seen), flat)
     chance, raw = chance[which], raw[which]
-    for k, history in enumerate(_histories(tokens, at, model.order)[::-1], start=1):
+    for k, history in enumerate(_histories(_grams(tokens, at, model.order)), start=1):
         d = model.discounts[k]
         different, which = distinct(history)
         total, ones, twos, more = (x[which] for x in levels[k].find(
