@@ -10,14 +10,15 @@ length that holds its contents. Only lengths travel, never texts.
 from __future__ import annotations
 
 import os
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from taxilake.llm.token_files import token_counts
+from taxilake.llm.bpe import PATTERN, read_ranks
+from taxilake.llm.tokens import text_chunks
 from taxilake.session import state_root
 
 LENGTHS = (512, 1024, 2048, 4096)
@@ -86,7 +87,7 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, n_tokens:
     Returns a row per piece: doc_id, piece (0 but for documents longer than the longest
     length, which are cut into full sequences and a rest), n_tokens, sequence_id,
     sequence_offset and sequence_length. ``n_tokens`` defaults to words and an end token.
-    Rows that repeat an id are packed each; a document of no tokens takes no place.
+    Rows that repeat an id or have none are packed each; a document of no tokens takes no place.
     """
     longest = max(lengths)
     sized = docs.select("doc_id", (word_tokens(F.col("text")) if n_tokens is None else n_tokens).alias("total"))
@@ -98,31 +99,45 @@ def pack_documents(docs: DataFrame, lengths: Sequence[int] = LENGTHS, n_tokens:
     total = pieces.count()
     groups = max(1, -(-total // group_pieces))
 
-    def run(key: tuple, part: pd.DataFrame) -> pd.DataFrame:
-        part = part.sort_values(["n_tokens", "doc_id", "piece"], ascending=[False, True, True])
-        bins, offsets, fitted = pack(part["n_tokens"].to_numpy(np.int64), lengths)
-        return pd.DataFrame({
+    def run(key: tuple, part: pa.Table) -> pa.Table:
+        part = part.sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        bins, offsets, fitted = pack(part["n_tokens"].to_numpy(), lengths)
+        return pa.table({
             "doc_id": part["doc_id"], "piece": part["piece"], "n_tokens": part["n_tokens"],
-            "sequence_id": (int(key[0]) << 32) + bins, "sequence_offset": offsets, "sequence_length": fitted[bins]})
+            "sequence_id": (key[0].as_py() << 32) + bins, "sequence_offset": offsets, "sequence_length": fitted[bins]})
 
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "piece", "n_tokens"), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(
-        run, "doc_id bigint, piece bigint, n_tokens bigint, sequence_id bigint, sequence_offset bigint, "
+    return dealt.groupBy("_group").applyInArrow(
+        run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, piece bigint, n_tokens bigint, sequence_id bigint, sequence_offset bigint, "
              "sequence_length bigint")
 
 
-def pack_by_tokenizer(docs: DataFrame) -> DataFrame:
+def token_counts(docs: DataFrame, rank_file: str) -> DataFrame:
+    """(doc_id, n_tokens) of every row of ``docs``: its text's byte-level BPE tokens and an end token.
+
+    Bytes that are no UTF-8 read as U+FFFD.
+    """
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import tiktoken
+
+        encode = tiktoken.Encoding("counts", pat_str=PATTERN, mergeable_ranks=read_ranks(rank_file),
+                                   special_tokens={}).encode_ordinary
+        for batch in batches:
+            counts = [len(encode(t.decode(errors="replace"))) + 1 for _, texts in text_chunks(batch) for t in texts]
+            yield pa.record_batch([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+
+    kept = docs.select("doc_id", "text")
+    return kept.mapInArrow(run, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, n_tokens bigint")
+
+
+def pack_by_tokenizer(docs: DataFrame, rank_file: str | None = None) -> DataFrame:
     """Pack ``docs`` by the tokens that a model reads.
 
-    The vocabulary is the file ``byte_bpe_50k.json`` in the folder TOKENIZER_DIR names. Where
-    that is not set there is no tokenizer to ask, and lengths are in words.
+    ``rank_file`` defaults to ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
     """
-    folder = os.environ.get("TOKENIZER_DIR")
-    if not folder:
-        return pack_documents(docs)
+    rank_file = rank_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     state_root(docs.sparkSession)
-    sized = token_counts(docs, os.path.join(folder, "byte_bpe_50k.json")).checkpoint()
-    return pack_documents(sized, n_tokens=F.col("n_tokens"))
+    return pack_documents(token_counts(docs, rank_file).checkpoint(), n_tokens=F.col("n_tokens"))
 
 
 def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
