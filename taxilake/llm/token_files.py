@@ -36,7 +36,7 @@ END_ID = 2
 SAMPLE_DOCS = 2_000
 DICTIONARY_BYTES = 64 << 10
 #: Bytes of text whose ids share a file, about.
-FILE_BYTES = 16 << 20
+FILE_BYTES = 32 << 20
 _HEAD = "<4s16sH"
 _HEAD_BYTES = struct.calcsize(_HEAD)
 _MAGIC = b"TOK1"
@@ -98,35 +98,31 @@ def _encoder(tokenizer_file: str, id_type: str) -> PieceCodes:
     return PieceCodes(encode)
 
 
-def _encode_texts(tokenizer_file: str, files: TokenFiles | None, id_type: str):
-    """(doc_id, n_tokens, frame) of every whole text; without ``files`` the frame is the plain ids."""
-    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = _encoder(tokenizer_file, id_type)
-        end = np.array([END_ID], id_type).tobytes()
-        press = zstandard.ZstdCompressor(level=1, dict_data=files.frames()).compress if files else bytes
-        for batch in batches:
-            for start, texts in text_chunks(batch):
-                ids = [c + end for c in codes.of([t.decode() for t in texts])]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(start, len(texts)),
-                     pa.array([len(i) // len(end) for i in ids]), pa.array([press(i) for i in ids], pa.binary())],
-                    names=["doc_id", "n_tokens", "frame"])
+def _encode_texts(tokenizer_file: str, id_type: str):
+    """(doc_id, ids as bytes) of every row of a batch; bytes that are no UTF-8 read as U+FFFD."""
+    codes = _encoder(tokenizer_file, id_type)
+    end = np.array([END_ID], id_type).tobytes()
 
-    return run
+    def run(batch: pa.RecordBatch) -> Iterator[tuple[int | None, bytes]]:
+        for start, texts in text_chunks(batch):
+            ids = batch.column(0).slice(start, len(texts)).to_pylist()
+            yield from zip(ids, [c + end for c in codes.of([t.decode(errors="replace") for t in texts])])
 
-
-def token_counts(docs: DataFrame, tokenizer_file: str) -> DataFrame:
-    """(doc_id, n_tokens) of every row of ``docs``: its text's tokens and the end token."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        _encode_texts(tokenizer_file, None, "uint32"), "doc_id bigint, n_tokens bigint, frame binary").drop("frame")
+    return run
 
 
 def train_dictionary(docs: DataFrame, tokenizer_file: str, id_type: str, limit: int = SAMPLE_DOCS) -> bytes:
     """A zstandard dictionary for serialized ids, from documents chosen by the hash of their id."""
-    sample = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-    encoded = sample.mapInArrow(_encode_texts(tokenizer_file, None, id_type),
-                                "doc_id bigint, n_tokens bigint, frame binary")
-    frames = [bytes(r["frame"])[:DICTIONARY_BYTES] for r in encoded.select("frame").collect()]
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode = _encode_texts(tokenizer_file, id_type)
+        for batch in batches:
+            yield pa.record_batch([pa.array([ids[:DICTIONARY_BYTES] for _, ids in encode(batch)], pa.binary())], ["ids"])
+
+    hashed = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("h"))
+    # hashes are chosen first, so only the sample's texts move
+    chosen = hashed.select("h").distinct().orderBy("h").limit(limit)
+    sample = hashed.join(F.broadcast(chosen), "h").groupBy("h").agg(F.first("text").alias("text"))
+    frames = [bytes(r["ids"]) for r in sample.select("h", "text").mapInArrow(run, "ids binary").collect()]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, sorted(frames)).as_bytes()
     except zstandard.ZstdError:  # too few or too short documents for one
@@ -139,19 +135,19 @@ _FILE = "file string, first_id bigint, docs bigint, tokens bigint"
 
 
 def _write_partition(files: TokenFiles, tokenizer_file: str):
-    encode = _encode_texts(tokenizer_file, files, files.id_type)
-
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = os.path.join(files.folder, f"{uuid.uuid4().hex}.part")
         ids, counts, ends, at = [], [], [], _HEAD_BYTES
+        encode = _encode_texts(tokenizer_file, files.id_type)
+        press = zstandard.ZstdCompressor(level=1, dict_data=files.frames()).compress
+        width = np.dtype(files.id_type).itemsize
         with open(own, "wb") as out:
-            out.write(struct.pack(_HEAD, _MAGIC, files.key, np.dtype(files.id_type).itemsize))
-            for batch in encode(batches):
-                for doc_id, n, frame in zip(*(c.to_pylist() for c in batch.columns)):
-                    out.write(frame)
-                    at += len(frame)
+            out.write(struct.pack(_HEAD, _MAGIC, files.key, width))
+            for batch in batches:
+                for doc_id, data in encode(batch):
+                    at += out.write(press(data))
                     ids.append(doc_id)
-                    counts.append(n)
+                    counts.append(len(data) // width)
                     ends.append(at)
             index = pa.record_batch([pa.array(ids, pa.int64()), pa.array(ends, pa.int64()),
                                      pa.array(counts, pa.int64())], names=["doc_id", "end", "n_tokens"])
