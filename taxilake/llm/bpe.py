@@ -154,7 +154,8 @@ def encode_documents(docs: DataFrame, rank_file: str, pattern: str = PATTERN) ->
     """Encode every whole text and decode its ids again.
 
     Returns doc_id, n_tokens, ids_sha256 (of the decimal ids with a space between them) and
-    decoded_sha256 (of the bytes that the ids stand for). Null texts are empty and have no ids.
+    decoded_sha256 (of the bytes that the ids stand for). Null texts are empty and have no ids;
+    bytes that are no UTF-8 read as U+FFFD.
     """
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(read_ranks(rank_file))
@@ -173,7 +174,7 @@ def encode_documents(docs: DataFrame, rank_file: str, pattern: str = PATTERN) ->
         pieces = PieceCodes(encode)
         for batch in batches:
             for start, texts in text_chunks(batch):
-                codes = pieces.of([t.decode() for t in texts])
+                codes = pieces.of([t.decode(errors="replace") for t in texts])
                 digest = lambda values: pa.array([hashlib.sha256(v).hexdigest() for v in values])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(start, len(texts)), pa.array([c.count(b" ") for c in codes], pa.int64()),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from taxilake.llm.linear import Classifier, char_block, fit_classifier, labelled_sample, word_block
 from taxilake.llm.linear import Block, WORD_BITS
-from taxilake.llm.tokens import combine, hash_words, run_starts, text_chunks
+from taxilake.llm.tokens import combine, hash_words, run_starts, set_aside, text_chunks
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
@@ -128,5 +128,5 @@ def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The rows of ``docs`` that pass the rules, with their own columns."""
-    kept = apply_rules(docs, train(source_dir, spark)).where("kept")
-    return kept.select(*docs.columns)
+    docs, own = set_aside(docs, "text")
+    return apply_rules(docs, train(source_dir, spark)).where("kept").select(*own)

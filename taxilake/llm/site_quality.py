@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.llm.linear import Classifier, char_block, fit_classifier, labelled_sample
-from taxilake.llm.tokens import text_chunks
+from taxilake.llm.tokens import set_aside, text_chunks
 
 #: Documents are rejected under this posterior chance of being good.
 MIN_POSTERIOR = 0.5
@@ -93,8 +93,7 @@ def classify(docs: DataFrame, classifier: Classifier, host: str = "source", path
     """
     from taxilake.session import state_root
     state_root(docs.sparkSession)
-    docs = docs.drop(*_ADDED)
-    names = docs.columns
+    docs, own = set_aside(docs.drop(*_ADDED), host, path, "text")
     sites = site_posteriors(document_evidence(docs.select(host, path, "text"), classifier), host, path)
     scored = document_evidence(docs, classifier)
     pull = _log_odds(F.col("path_quality")) - _log_odds(F.col("global_quality"))
@@ -102,7 +101,7 @@ def classify(docs: DataFrame, classifier: Classifier, host: str = "source", path
     return (scored.join(sites, F.col(host).eqNullSafe(F.col("_host")) & F.col(path).eqNullSafe(F.col("_path")), "left")
             .withColumn("quality", 1 / (1 + F.exp(-odds)))
             .withColumn("kept", F.col("quality") >= MIN_POSTERIOR)
-            .select(*names, *_ADDED))
+            .select(*own, *_ADDED))
 
 
 def train(spark: SparkSession, source_dir: str) -> Classifier:
@@ -120,4 +119,5 @@ def site_quality(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """The rows of ``docs`` whose posterior quality is high enough, with their own columns."""
-    return classify(docs, train(spark, source_dir)).where("kept").select(*docs.columns)
+    docs, own = set_aside(docs, "source", "lang", "text")
+    return classify(docs, train(spark, source_dir)).where("kept").select(*own)

@@ -11,6 +11,8 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 #: Bytes of text turned into Python words at a time; bounds a task's memory.
 CHUNK_BYTES = 4 << 20
@@ -37,6 +39,16 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text",
         start = end
 
 
+def set_aside(docs: DataFrame, *kept: str) -> tuple[DataFrame, list[Column]]:
+    """``docs`` with every column but ``kept`` under a reserved name, and the columns that undo it.
+
+    What is added in between can then bear any name without touching the rows' own columns.
+    """
+    names = {c: c if c in kept else f"_own_{i}" for i, c in enumerate(docs.columns)}
+    return (docs.select(*(F.col(f"`{c}`").alias(n) for c, n in names.items())),
+            [F.col(n).alias(c) for c, n in names.items()])
+
+
 def hash_words(words: Sequence[bytes]) -> np.ndarray:
     """A 64-bit hash of every word."""
     if not len(words):

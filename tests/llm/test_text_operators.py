@@ -306,3 +306,44 @@ def test_byte_bpe_matches_the_library(spark, docs):
 
 def test_words_hash_apart():
     assert len(set(hash_words([w.encode() for w in WORDS]).tolist())) == len(WORDS)
+
+
+def test_packing_keeps_ids_beside_a_null_one(spark):
+    docs = spark.createDataFrame([(9007199254740993, "a b"), (None, "c d")], "doc_id long, text string")
+    assert {r.doc_id for r in packing.pack_documents(docs).collect()} == {9007199254740993, None}
+
+
+def test_a_lost_model_file_is_an_error(spark, docs, tmp_path):
+    model = ngram_lm.train(docs, order=2, model_dir=str(tmp_path))
+    os.rename(f"{model.folder}/2-0.ngrams", f"{model.folder}/elsewhere")
+    with pytest.raises(Exception, match="2-0.ngrams"):
+        ngram_lm.score(docs, model).collect()
+
+
+def test_texts_that_are_no_utf8_are_read_with_replacements(spark):
+    docs = spark.sql("SELECT 1L AS doc_id, CAST(X'61FF62' AS STRING) AS text")
+    folder = os.environ["TOKENIZER_DIR"]
+    fixed = spark.createDataFrame([(1, "a\ufffdb")], "doc_id long, text string")
+    both = lambda f: [f(d).collect() for d in (docs, fixed)]
+    a, b = both(lambda d: bpe.encode_documents(d, f"{folder}/byte_bpe_50k.tiktoken"))
+    assert a == b
+    a, b = both(packing.pack_by_tokenizer)
+    assert a == b
+    a, b = both(lambda d: token_files.read_tokens(*token_files.write_tokens(d, f"{folder}/byte_bpe_50k.json")))
+    assert a == b
+
+
+def test_filters_return_the_rows_own_columns(spark, tmp_path):
+    """Columns named like those that a stage adds come back as they were."""
+    good = " ".join(WORDS)
+    rows = [(i, good + f" x{i}" if i % 2 else "# " * 90, "en", "s", "mine", "b", i, "h", "k") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, quality string, "
+                                       "kept string, global_quality long, _host string, _key string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    whole = {tuple(r) for r in docs.collect()}
+    for stage in (corpus_pipeline.judge_sites, corpus_pipeline.apply_quality_rules, corpus_pipeline.drop_near_duplicates):
+        left = stage(spark, docs, str(tmp_path))
+        assert left.schema == docs.schema
+        found = {tuple(r) for r in left.collect()}
+        assert found and found <= whole
