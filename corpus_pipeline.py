@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from taxilake.llm import near_dedup, packing, quality_rules, site_quality
+from taxilake.llm.tokens import set_aside
 from taxilake.session import state_root
 
 
@@ -32,11 +33,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str)
     Rows that share an id but not the text are documents of their own. Of rows with the same
     id and text one stays; documents without an id all stay.
     """
+    docs, own = set_aside(docs, "doc_id", "text")
     keyed = docs.withColumn("_key", F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
     found = near_dedup.near_duplicates(keyed, width=5, percent=80, id_col="_key")
     first = found.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("_key")).distinct()
     kept = keyed.join(first, "_key", "left_semi").dropDuplicates(["_key", "doc_id"]).drop("_key")
-    return kept.unionByName(docs.where(F.col("doc_id").isNull())).select(*docs.columns)
+    return kept.unionByName(docs.where(F.col("doc_id").isNull())).select(*own)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
