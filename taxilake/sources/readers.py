@@ -52,17 +52,20 @@ def read_landed(spark: SparkSession, path: str, layout: Layout,
 
 def csv_scan_raw(spark: SparkSession, paths: str | Sequence[str], layout: Layout,
                  with_source_file: bool = False, corrupt_column: bool = False,
-                 enforce_header: bool = False) -> DataFrame:
+                 enforce_header: bool = False, quoted: bool = False) -> DataFrame:
     """Read delivered CSV files with a header, binding fields by position.
 
     Every field is nullable text. Without ``corrupt_column`` Spark pads short
     lines with NULLs and drops extra fields. With it, such lines also keep
     their whole raw text in ``_corrupt_record``. ``enforce_header`` makes
-    Spark reject a file whose header names differ from the layout's.
+    Spark reject a file whose header names differ from the layout's. ``quoted``
+    reads fields in double quotes whole, with the line breaks and doubled quotes in them.
     """
     schema = layout.schema
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
               .option("enforceSchema", not enforce_header))
+    if quoted:
+        reader = reader.option("multiLine", True).option("escape", '"')
     if corrupt_column:
         schema = StructType(schema.fields + [StructField(CORRUPT_COLUMN, StringType(), True)])
         reader = reader.option("columnNameOfCorruptRecord", CORRUPT_COLUMN)
@@ -85,7 +88,7 @@ def lookup_scan(df: DataFrame, columns: Sequence[str] = LOOKUP_COLUMNS) -> DataF
 def read_lookup(spark: SparkSession, path: str, columns: Sequence[str] = LOOKUP_COLUMNS) -> DataFrame:
     """Read the zone lookup (CSV with a header, or Parquet) by column name."""
     if path.endswith(".csv") or path.endswith(".csv.gz"):
-        df = spark.read.option("header", True).csv(path)
+        df = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
     else:
         df = spark.read.parquet(path)
     return lookup_scan(df, columns)
