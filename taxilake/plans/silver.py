@@ -180,15 +180,15 @@ def repair_measures(df: DataFrame) -> DataFrame:
     return df.withColumns(repairs)
 
 
-def silver_candidates(bronze_v2: DataFrame, strict_times: bool = False) -> DataFrame:
+def silver_candidates(bronze_v2: DataFrame, strict_times: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Silver steps 1-4: interval filter, repairs, caps and unknown defaults.
 
     The trip key is computed from values before any repair. The result has
-    the silver columns but may hold a trip more than once.
+    the silver columns, and the raw ones in ``keep``, but may hold a trip more than once.
     """
     keyed = bronze_v2.withColumn("trip_id", raw_trip_key("VendorID", TRIP_KEY_PARTS, ZONE_TYPES))
     typed = evaluate_once(cast_columns(
-        keyed, ZONE_TYPES, keep=("trip_id",),
+        keyed, ZONE_TYPES, keep=("trip_id", *keep),
         strict=("pickup_datetime", "dropoff_datetime") if strict_times else ()))
     valid = clean.filter_valid_interval(typed, "pickup_datetime", "dropoff_datetime",
                                         SILVER_YEARS)
@@ -196,7 +196,7 @@ def silver_candidates(bronze_v2: DataFrame, strict_times: bool = False) -> DataF
     capped = clean.filter_ranges(repaired, SILVER_CAPS)
     filled = clean.fill_unknown(capped, {"vendor_id": UNKNOWN_CODE,
                                          "payment_type": UNKNOWN_CODE})
-    return filled.select(*SILVER_COLUMNS)
+    return filled.select(*SILVER_COLUMNS, *keep)
 
 
 def silver_trips(bronze_v2: DataFrame, strict_times: bool = False) -> DataFrame:
@@ -233,7 +233,38 @@ def conform_zone(bronze_v2: DataFrame) -> DataFrame:
 
 def silver_trips_unified(bronze_v1: DataFrame, bronze_v2: DataFrame) -> DataFrame:
     """Both layouts, 2009-2019, conformed; repeats kept, no caps or defaults."""
-    both = evaluate_once(union_generations(conform_gps(bronze_v1), conform_zone(bronze_v2)))
+    return repair_unified(union_generations(conform_gps(bronze_v1), conform_zone(bronze_v2)))
+
+
+def conform_by_layout(lines: DataFrame, fields: str, layout: str) -> DataFrame:
+    """Rows whose layout is told by a column, in the unified shape, in one pass.
+
+    ``fields`` is an array of the raw texts in file order and ``layout`` the name of each row's
+    layout. The text for each column is taken from where that layout has it, and then typed once.
+    """
+    is_gps = F.col(layout) == GPS.name
+    at = {GPS.name: {t: GPS.fields.index(src) for t, (src, _) in GPS_TYPES.items()},
+          ZONE.name: {t: ZONE.fields.index(src) for t, (src, _) in ZONE_TYPES.items()}}
+    at[GPS.name]["payment_type"] = GPS.fields.index("payment_type")
+    types = {**GPS_TYPES, **ZONE_TYPES}
+    texts = {}
+    for target in types:
+        gps, zone = (F.col(fields)[at[name][target]] if target in at[name] else F.lit(None) for name in at)
+        texts[target] = F.when(is_gps, gps).otherwise(zone)
+    raw = lines.select(layout, *(t.alias(name) for name, t in texts.items()))
+    typed_as = {name: (name, kind) for name, (_, kind) in types.items()}
+    typed_rows = cast_columns(raw.withColumn("trip_id", raw_trip_key("vendor_id", UNIFIED_KEY_PARTS, typed_as))
+                              .withColumn("payment_text", F.col("payment_type")),
+                              typed_as, keep=("trip_id", "payment_text", layout))
+    payment = F.when(is_gps, map_codes(F.col("payment_text"), GPS_PAYMENT_CODES, GPS_PAYMENT_OTHER)) \
+        .otherwise(F.col("payment_type"))
+    version = F.when(is_gps, GPS.schema_version).otherwise(ZONE.schema_version)
+    return conform_schema(typed_rows.withColumns({"payment_type": payment, "schema_version": version}), UNIFIED_SCHEMA)
+
+
+def repair_unified(trips: DataFrame) -> DataFrame:
+    """The valid trips of ``trips``, which has the unified shape, repaired."""
+    both = evaluate_once(trips)
     valid = clean.filter_valid_interval(both, "pickup_datetime", "dropoff_datetime",
                                         UNIFIED_YEARS)
     return repair_measures(valid).select(*UNIFIED_COLUMNS)
