@@ -14,9 +14,11 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
 import struct
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -37,9 +39,12 @@ SAMPLE_DOCS = 2_000
 DICTIONARY_BYTES = 64 << 10
 #: Bytes of text whose ids share a file, about.
 FILE_BYTES = 32 << 20
+#: Pieces whose codes a task keeps: about those of one file.
+KEPT_PIECES = 800_000
 _HEAD = "<4s16sH"
 _HEAD_BYTES = struct.calcsize(_HEAD)
 _MAGIC = b"TOK1"
+_WORD_AND_SIGNS = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ʯ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 @dataclass(frozen=True)
@@ -60,42 +65,50 @@ class TokenFiles:
 
 # -- encoding -----------------------------------------------------------------
 
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level BPE writes for each byte: its own if it shows, else one from 256 on."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    hidden = iter(range(256, 512))
+    return {b: chr(b if b in shown else next(hidden)) for b in range(256)}
+
+
 def _encoder(tokenizer_file: str, id_type: str) -> PieceCodes:
-    """Codes of pieces as serialized ids, from the tokenizers library."""
+    """Codes of pieces as serialized ids, from the tokenizers library.
+
+    A word of Latin letters and the signs after it are a pre-token each under byte-level BPE, so
+    they go straight to its merges, each once. Whatever else a piece is takes the whole way.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core already
-    from tokenizers import Tokenizer
+    from tokenizers import Tokenizer, pre_tokenizers
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    spaced = np.zeros(tokenizer.get_vocab_size(), bool)
-    for token, i in tokenizer.get_vocab().items():
-        spaced[i] = token.startswith("Ġ")  # how byte-level BPE writes a space
-    size = np.dtype(id_type).itemsize
-
-    def encode(new: list[str]) -> Iterator[bytes]:
-        # a piece with one space, at its start, shows in the ids where it begins
-        plain = [p.startswith(" ") and len(p) > 1 and p.isprintable() and p.count(" ") == 1
-                 and "<|" not in p for p in new]
-        joined = [p for p, ok in zip(new, plain) if ok]
-        found: list[bytes] = []
-        for i in range(0, len(joined), 1000):
-            group = joined[i:i + 1000]
-            ids = np.array(tokenizer.encode("".join(group), add_special_tokens=False).ids)
-            starts = np.flatnonzero(spaced[ids])
-            if len(starts) == len(group):
-                data = ids.astype(id_type).tobytes()
-                ends = [*(starts[1:] * size).tolist(), len(data)]
-                found += [data[a:b] for a, b in zip((starts * size).tolist(), ends)]
+    merge, letters, known = tokenizer.model.tokenize, _byte_letters(), {}
+    code = np.dtype(id_type).char
+    simple = tokenizer.normalizer is None and isinstance(tokenizer.pre_tokenizer, pre_tokenizers.ByteLevel)
+
+    def part(text: str) -> bytes:
+        found = known.get(text)
+        if found is None:
+            written = text.encode().decode("latin-1").translate(letters)
+            found = known[text] = array(code, [t.id for t in merge(written)]).tobytes()
+        return found
+
+    def encode(new: list[str]) -> list[bytes]:
+        if len(known) > KEPT_PIECES:
+            known.clear()
+        found, others = {}, []
+        for piece in new:
+            plain = _WORD_AND_SIGNS.fullmatch(piece) if simple else None
+            if plain:
+                word, signs = plain.groups()
+                found[piece] = part(word) + part(signs) if signs else part(word)
             else:
-                found += each(group)
-        alone = iter(each([p for p, ok in zip(new, plain) if not ok]))
-        together = iter(found)
-        return (next(together if ok else alone) for ok in plain)
-
-    def each(group: list[str]) -> list[bytes]:
-        return [np.array(e.ids, id_type).tobytes()
-                for e in tokenizer.encode_batch_fast(group, add_special_tokens=False)]
+                others.append(piece)
+        for piece, e in zip(others, tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            found[piece] = array(code, e.ids).tobytes()
+        return [found[p] for p in new]
 
-    return PieceCodes(encode)
+    return PieceCodes(encode, KEPT_PIECES)
 
 
 def _encode_texts(tokenizer_file: str, id_type: str):
