@@ -201,9 +201,11 @@ def zone_layout_misbinding_report(zone_lines: DataFrame, header_checks: DataFram
     misbound = coordinate("PULocationID") | coordinate("DOLocationID") | coordinate("payment_type")
     lines = zone_lines.groupBy("source_file").agg(F.count(F.lit(1)).alias("line_count"),
                                                   F.count_if(misbound).alias("misbound_lines"))
-    checks = header_checks.where(F.col("folder") == ZONE.folder).select("source_file", "header_ok")
+    checks = header_checks.select("source_file", "folder", "header_ok")
     count = F.coalesce("line_count", F.lit(0))
     bad = F.coalesce("misbound_lines", F.lit(0))
-    return checks.join(lines, "source_file", "full").select(
+    listed = checks.join(lines, "source_file", "full").where(
+        F.col("line_count").isNotNull() | (F.col("folder") == ZONE.folder))
+    return listed.select(
         "source_file", "header_ok", count.alias("line_count"), bad.alias("misbound_lines"),
         F.when(count > 0, bad / count).alias("misbound_share"))

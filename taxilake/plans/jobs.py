@@ -223,7 +223,10 @@ def unified_payment_mix_by_year(spark: SparkSession, source_dir: str) -> DataFra
 
 
 def gps_pickup_grid_density(spark: SparkSession, source_dir: str) -> DataFrame:
-    """GPS-era pickups per 0.01-degree cell, floored exactly on the raw decimal text."""
+    """GPS-era pickups per 0.01-degree cell, floored exactly on the raw decimal text.
+
+    A coordinate too large for a cell number counts under a null cell.
+    """
     from taxilake.functions.parsing import parse_decimal
     from taxilake.plans.silver import UNIFIED_YEARS
     from taxilake.operators.clean import filter_valid_interval
@@ -242,8 +245,8 @@ def gps_pickup_grid_density(spark: SparkSession, source_dir: str) -> DataFrame:
     dec_lon = parse_decimal("pickup_longitude", 30, 20)
     dec_lat = parse_decimal("pickup_latitude", 30, 20)
     cells = kept.select(F.year("pickup_datetime").alias("year"),
-                        F.floor(dec_lon * 100).cast("int").alias("lon_cell"),
-                        F.floor(dec_lat * 100).cast("int").alias("lat_cell"))
+                        F.floor(dec_lon * 100).try_cast("int").alias("lon_cell"),
+                        F.floor(dec_lat * 100).try_cast("int").alias("lat_cell"))
     return cells.groupBy("year", "lon_cell", "lat_cell").agg(F.count(F.lit(1)).alias("trips"))
 
 
@@ -294,7 +297,7 @@ def write_dim_datetime(lake: Lakehouse, dim: DataFrame) -> DataFrame:
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
     lake = _lake(spark)
     dim = pipeline(spark, source_dir).dim_location
-    return lake.write(dim.orderBy("location_id").coalesce(1), GOLD_LAYER, "dim_location")
+    return lake.write(dim.repartition(1).sortWithinPartitions("location_id"), GOLD_LAYER, "dim_location")
 
 
 def write_fact(lake: Lakehouse, fact: DataFrame, mode: str = "overwrite",
@@ -320,7 +323,7 @@ def build_gold(lake: Lakehouse, p: Pipeline, silver_df: DataFrame | None = None)
         "dim_datetime": write_dim_datetime(lake, gold.dim_datetime(s)),
         "dim_vendor": lake.write(p.dim_vendor, GOLD_LAYER, "dim_vendor"),
         "dim_payment": lake.write(p.dim_payment, GOLD_LAYER, "dim_payment"),
-        "dim_location": lake.write(p.dim_location.orderBy("location_id").coalesce(1),
+        "dim_location": lake.write(p.dim_location.repartition(1).sortWithinPartitions("location_id"),
                                    GOLD_LAYER, "dim_location"),
     }
     out["fact_trips"] = write_fact(lake, gold.fact_trips(s))
