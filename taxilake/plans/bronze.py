@@ -40,9 +40,9 @@ def audit_stamp(df: DataFrame, layout: Layout, at: datetime | None = None) -> Da
     })
 
 
-def bronze_rows(lines: DataFrame, layout: Layout, at: datetime | None = None) -> DataFrame:
-    """Layout fields as raw text plus audit columns; ``source_file`` is not carried."""
-    return audit_stamp(lines.select(*layout.fields), layout, at)
+def bronze_rows(lines: DataFrame, layout: Layout, at: datetime | None = None, keep: Sequence[str] = ()) -> DataFrame:
+    """Layout fields as raw text plus audit columns; of other columns only those in ``keep``."""
+    return audit_stamp(lines.select(*layout.fields, *keep), layout, at)
 
 
 @dataclass

@@ -1,4 +1,4 @@
-"""What delivered files hold: layouts by their headers, lines sent before, and when trips arrive."""
+"""What delivered files hold: layouts by their headers, changed columns, lines sent before, and when trips arrive."""
 
 from __future__ import annotations
 
@@ -141,6 +141,50 @@ def header_bound_unified_trips(spark: SparkSession, source_dir: str) -> DataFram
     return stored
 
 
+# changed columns ----------------------------------------------------------------------------
+
+def value_shape(value: Column) -> Column:
+    """A value with each run of digits as '9' and of letters as 'a'; missing gives ''."""
+    return F.regexp_replace(F.regexp_replace(F.coalesce(value, F.lit("")), "[0-9]+", "9"), "[A-Za-z]+", "a")
+
+
+def column_changes(deliveries: DataFrame, lines: Mapping[str, DataFrame]) -> DataFrame:
+    """Per delivered file and column, how far its values' shapes differ from the files before it.
+
+    ``changed_share`` is the share of lines that would have to change shape to match the folder's
+    previous file, ``new_share`` that of lines with a shape no earlier file has. Both are null for a
+    folder's first file. Lines are counted by shape once; all else works on those counts.
+    """
+    state_root(deliveries.sparkSession)
+    counts = (positional(lines).select("folder", "source_file", F.posexplode(F.transform("fields", value_shape)).alias("position", "shape"))
+              .groupBy("folder", "source_file", "position", "shape").agg(F.count("*").alias("n")).checkpoint())
+    in_order = Window.partitionBy("folder").orderBy("landed_at", "source_file")
+    files = (counts.where("position = 0").groupBy("folder", "source_file").agg(F.sum("n").alias("total"))
+             .join(deliveries.select("folder", "source_file", "landed_at"), ["folder", "source_file"])
+             .withColumns({"place": F.row_number().over(in_order), "next_file": F.lead("source_file").over(in_order)})
+             .drop("landed_at").checkpoint())
+    placed = counts.join(broadcast_if_small(files), ["folder", "source_file"])
+    share = F.col("n") / F.col("total")
+    sides = F.array(F.struct(F.col("source_file").alias("file"), share.alias("share")),
+                    F.struct(F.col("next_file").alias("file"), (-share).alias("share")))
+    changed = (placed.select("folder", "position", "shape", F.inline(sides)).where("file IS NOT NULL")
+               .groupBy("folder", "file", "position", "shape").agg(F.sum("share").alias("gap"))
+               .groupBy("folder", F.col("file").alias("source_file"), "position").agg((F.sum(F.abs("gap")) / 2).alias("changed_share")))
+    new = (placed.groupBy("folder", "position", "shape").agg(F.min(F.struct("place", "source_file", "n")).alias("first"))
+           .groupBy("folder", F.col("first.source_file").alias("source_file"), "position").agg(F.sum("first.n").alias("new_lines")))
+    names = F.when(F.col("folder") == GPS.folder, F.array(*map(F.lit, GPS.fields))).otherwise(F.array(*map(F.lit, ZONE.fields)))
+    later = F.col("place") > 1
+    key = ["folder", "source_file", "position"]
+    return (files.select("*", F.posexplode(names).alias("position", "column_name")).join(changed, key, "left").join(new, key, "left")
+            .select("source_file", (F.col("position") + 1).alias("position"), "column_name",
+                    F.when(later, F.col("changed_share")).alias("changed_share"),
+                    F.when(later, F.coalesce("new_lines", F.lit(0)) / F.col("total")).alias("new_share")))
+
+
+def delivery_change_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return column_changes(*_landed(spark, source_dir))
+
+
 # arrival ------------------------------------------------------------------------------------
 
 def month_closing(deliveries: DataFrame, zone_lines: DataFrame) -> DataFrame:

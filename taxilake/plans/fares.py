@@ -1,16 +1,18 @@
-"""What trips are charged: estimates before the ride, sums against their parts, and the dashboards' cube."""
+"""What trips are charged: estimates before the ride, sums against their parts, refunds, and the dashboards' cube."""
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from taxilake.functions.keys import minute_of_key
+from taxilake.plans import silver
 from taxilake.plans.pipeline import pipeline
 from taxilake.plans.warehouse import lasting_warehouse
+from taxilake.session import state_root
 
 #: First and last pickup minute to learn from, and the year to estimate.
 LEARN_FROM, LEARN_TO, ESTIMATE_YEAR = 201607010000, 201812312359, 2019
@@ -111,6 +113,49 @@ def fare_component_reconciliation(spark: SparkSession, source_dir: str) -> DataF
     return reconcile_components(pipeline(spark, source_dir).unified)
 
 
+# refunds --------------------------------------------------------------------------------------
+
+def settle_refunds(charges: DataFrame, refunds: DataFrame) -> DataFrame:
+    """All charges and refunds, each with ``settled``: whether it is one of a cancelled pair.
+
+    A refund cancels a charge of the opposite total with the same vendor, times and zones, a missing
+    value being equal to another. Within such a group any two match, so as many are settled on
+    each side as the smaller side has, by trip id.
+    """
+    same = [F.coalesce("vendor_id", F.lit(silver.UNKNOWN_CODE)).alias("vendor_id"), *silver.REFUND_COLUMNS[1:-1]]
+    sides = [rows.select("trip_id", *same, "total_amount", F.abs("total_amount").alias("amount"), F.lit(refund).alias("is_refund"))
+             for rows, refund in ((charges, False), (refunds, True))]
+    group = Window.partitionBy(*silver.REFUND_COLUMNS[:-1], "amount")
+    place = F.row_number().over(group.orderBy("is_refund", "trip_id"))  # charges come first
+    n_charges, n_refunds = (F.count_if(c).over(group) for c in (~F.col("is_refund"), F.col("is_refund")))
+    settled = F.when(F.col("is_refund"), place <= 2 * n_charges).otherwise(place <= n_refunds)
+    return sides[0].union(sides[1]).select("trip_id", "pickup_datetime", "total_amount", "is_refund", settled.alias("settled"))
+
+
+def net_revenue(settled: DataFrame) -> DataFrame:
+    """Per pickup month, what was charged, what refunds cancelled of it, and what is left."""
+    charge = ~F.col("is_refund")
+    total = lambda rows: F.coalesce(F.sum(F.when(rows, F.col("total_amount"))), F.lit(0.0))
+    months = settled.groupBy(F.year("pickup_datetime").alias("year"), F.month("pickup_datetime").alias("month")).agg(
+        F.count_if(charge).alias("charges"), F.count_if("is_refund").alias("refunds"),
+        F.count_if(charge & F.col("settled")).alias("cancelled_charges"),
+        F.count_if(F.col("is_refund") & ~F.col("settled")).alias("open_refunds"),
+        total(charge).alias("charged_amount"), total(charge & F.col("settled")).alias("cancelled_amount"))
+    return months.withColumn("net_amount", F.col("charged_amount") - F.col("cancelled_amount"))
+
+
+def net_revenue_after_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue by month; the cancelled charges' ids are stored for reports to leave out."""
+    state_root(spark)
+    lines = pipeline(spark, source_dir).bronze_v2
+    settled = settle_refunds(silver.silver_columns(lines, *silver.REFUND_COLUMNS), silver.refund_lines(lines)).checkpoint()
+    wh = lasting_warehouse(spark, source_dir, "refunds")
+    wh.stage(settled.where("settled AND NOT is_refund").select("trip_id"), "gold.cancelled_charges")
+    found = wh.stage(net_revenue(settled), "gold.net_revenue")
+    wh.commit()
+    return found
+
+
 # cube -----------------------------------------------------------------------------------------
 
 PERIODS = ("all", "year", "quarter", "month")

@@ -88,6 +88,9 @@ TRIP_KEY_PARTS = ("pickup_datetime", "dropoff_datetime", "trip_distance", "payme
 # Parts of the unified trip key.
 UNIFIED_KEY_PARTS = ("pickup_datetime", "dropoff_datetime", "trip_distance")
 
+# What a refund shares with the charge it cancels; its total is the opposite.
+REFUND_COLUMNS = ("vendor_id", "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "total_amount")
+
 SILVER_COLUMNS = (
     "trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime", "trip_duration_min",
     "passenger_count", "trip_distance", "ratecode_id", "store_and_fwd_flag", "payment_type",
@@ -204,6 +207,22 @@ def silver_trips(bronze_v2: DataFrame, strict_times: bool = False) -> DataFrame:
     return clean.dedup_by_key(silver_candidates(bronze_v2, strict_times), "trip_id")
 
 
+def silver_columns(bronze_v2: DataFrame, *columns: str) -> DataFrame:
+    """One row per trip_id with only some silver columns, so that no others are shuffled.
+
+    Which of several rows with one trip_id survives may differ from ``silver_trips``.
+    """
+    return clean.dedup_by_key(silver_candidates(bronze_v2).select("trip_id", *columns), "trip_id")
+
+
+def refund_lines(bronze_v2: DataFrame) -> DataFrame:
+    """Valid trips with a negative total, which silver drops: one row per trip_id, unrepaired."""
+    keyed = bronze_v2.withColumn("trip_id", raw_trip_key("VendorID", TRIP_KEY_PARTS, ZONE_TYPES))
+    typed = evaluate_once(cast_columns(keyed, {c: ZONE_TYPES[c] for c in REFUND_COLUMNS}, keep=("trip_id",)))
+    valid = clean.filter_valid_interval(typed, "pickup_datetime", "dropoff_datetime", SILVER_YEARS)
+    return clean.dedup_by_key(valid.where(F.col("total_amount") < 0), "trip_id")
+
+
 def malformed_time_counts(bronze_v2: DataFrame) -> DataFrame:
     """One row: per raw time column, present values that do not parse as a time."""
     return bronze_v2.agg(*[

@@ -77,6 +77,13 @@ class Warehouse:
         """Store ``df`` as this run's addition to ``table``; return the table."""
         return self.stage(df, table, self._addition, partition_by)
 
+    def replace(self, df: DataFrame, table: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Store ``df`` as the whole of ``table``, in place of all its parts; return the table."""
+        self.stage(df, table, WHOLE, partition_by)
+        parts = self._tables[table]["parts"]
+        self._tables[table]["parts"] = {WHOLE: parts[WHOLE]}
+        return self.read(table)
+
     def commit(self) -> None:
         """Make everything staged the warehouse's current state."""
         version = self.version + 1
