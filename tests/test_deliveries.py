@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter, defaultdict
 from datetime import datetime, timedelta
 
@@ -107,3 +108,31 @@ def test_months_close_when_their_last_trip_arrives(spark, landed):
         known = sum(n for (p, a), n in new.items() if p == r.pickup_month and a <= r.landed_month)
         assert r.known_trips == known
         assert r.known_share == known / sum(n for (p, _), n in new.items() if p == r.pickup_month)
+
+
+def test_changed_columns_match_a_count_of_all_shapes(spark):
+    rng = random.Random(8)
+    files = [(f"{folder}/{i}", folder, None, (i * 3) % 5) for folder in ("gps", "zone") for i in range(6)]
+    values = [None, "", "12", "-73.98", "N", "n/a", "2019-01-01 10:00:00", "Cash 1", "É", "7"]
+    rows = [(f, folder, tuple(rng.choice(values[i % 4:i % 4 + 5]) for i in range(18)))
+            for f, folder, _, _ in files[1:] for _ in range(rng.randint(1, 9))]
+    rows += [("zone/not delivered", "zone", ("1",) * 18)]
+    got = {(r.source_file, r.position): tuple(r)[2:] for r in deliveries.column_changes(*frames(spark, files, rows)).collect()}
+    shape = lambda v: re.sub("[A-Za-z]+", "a", re.sub("[0-9]+", "9", v or ""))
+    held = defaultdict(list)
+    for f, _, line in rows:
+        held[f].append([shape(v) for v in line])
+    assert len(got) == 18 * (len(files) - 1)
+    for layout in (GPS, ZONE):
+        order = [f for _, f in sorted((day, f) for f, folder, _, day in files if folder == layout.folder and f in held)]
+        for n, f in enumerate(order):
+            for i, name in enumerate(layout.fields):
+                column, changed, new = got[f, i + 1]
+                assert column == name
+                if n == 0:
+                    assert changed is None and new is None
+                    continue
+                own, last = ([line[i] for line in held[x]] for x in (f, order[n - 1]))
+                seen = {line[i] for x in order[:n] for line in held[x]}
+                assert changed == pytest.approx(sum(abs(own.count(s) / len(own) - last.count(s) / len(last)) for s in {*own, *last}) / 2)
+                assert new == pytest.approx(sum(s not in seen for s in own) / len(own))

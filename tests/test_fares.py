@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
-from datetime import datetime
+import random
+from collections import Counter, defaultdict
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
-from taxilake.plans import fares
+from taxilake.plans import fares, silver
 from taxilake.plans.pipeline import pipeline
 from tests.conftest import data_dir
 
@@ -63,3 +64,42 @@ def test_estimates_beat_the_median_and_ignore_what_follows_the_ride(spark):
     a, b = (fares.estimate_charges(d, model).select("trip_id", "estimated_total").collect()
             for d in (strange, strange.withColumns({c: F.lit(0.0) for c in ("total_amount", "tip_amount", "trip_duration_min")})))
     assert sorted(a) == sorted(b) and all(r.estimated_total is not None for r in a)
+
+
+def test_refunds_cancel_as_many_charges_as_possible(spark):
+    """Charges and refunds made up for the test, so that many share vendor, times and zones."""
+    rng = random.Random(3)
+    at = datetime(2018, 1, 31, 23, 50)
+
+    def rows(name, n, vendors, sign):
+        return [(f"{name}{i}", rng.choice(vendors), at + timedelta(hours=rng.randrange(2)), at + timedelta(hours=3), rng.choice([None, 7]),
+                 5, sign * rng.choice([4.5, 10.0])) for i in range(n)]
+
+    schema = ("trip_id string, vendor_id int, pickup_datetime timestamp, dropoff_datetime timestamp, pu_location_id int, "
+              "do_location_id int, total_amount double")
+    charges, refunds = rows("c", 60, [-1, 1, 2], 1), rows("r", 40, [None, 1, 3], -1)
+    settled = fares.settle_refunds(spark.createDataFrame(charges, schema), spark.createDataFrame(refunds, schema)).checkpoint()
+    key = lambda r: (-1 if r[1] is None else r[1], *r[2:6], abs(r[6]))
+    sides = [Counter(map(key, side)) for side in (charges, refunds)]
+    pairs = sides[0] & sides[1]
+    by_id = {r[0]: key(r) for r in charges + refunds}
+    for refund in (False, True):
+        found = [r.trip_id for r in settled.where("settled").collect() if r.is_refund == refund]
+        assert Counter(by_id[i] for i in found) == pairs and len(set(found)) == len(found)
+    for r in fares.net_revenue(settled).collect():
+        here = lambda k: (k[1].year, k[1].month) == (r.year, r.month)
+        n = sum(n for k, n in pairs.items() if here(k))
+        cancelled = sum(n * k[-1] for k, n in pairs.items() if here(k))
+        charged = sum(n * k[-1] for k, n in sides[0].items() if here(k))
+        refunded = sum(n for k, n in sides[1].items() if here(k))
+        assert tuple(r)[2:] == pytest.approx((sum(n for k, n in sides[0].items() if here(k)), refunded, n, refunded - n, charged,
+                                              cancelled, charged - cancelled))
+
+
+def test_refund_lines_are_those_that_silver_drops(spark):
+    lines = pipeline(spark, data_dir("sf0.01")).bronze_v2
+    refunds = silver.refund_lines(lines).checkpoint()
+    assert refunds.count() > 0 and refunds.where("total_amount >= 0").count() == 0
+    charges = silver.silver_columns(lines, *silver.REFUND_COLUMNS)
+    assert charges.join(refunds, "trip_id", "left_semi").count() == 0
+    assert charges.count() == silver.silver_trips(lines).count()

@@ -100,3 +100,39 @@ def test_csv_fields_keep_their_exact_text(spark, tmp_path):
         minutes = [r.datetime_id for r in wh.read("gold.dim_datetime").collect()]
         assert minutes == sorted(minutes)
     assert wh.read(warehouse.QUALITY).count() > 0
+
+
+def test_withdrawn_files_leave_no_trace(spark, tmp_path, monkeypatch):
+    src = Sources(spark, data_dir("sf0.001"))
+    sent, lines, lookup = src.deliveries(), {"zone": src.zone_lines(), "gps": src.gps_lines()}, src.zone_lookup()
+    until = datetime(2030, 1, 1, tzinfo=timezone.utc)
+    warehouse.refresh(Warehouse(spark, str(tmp_path)), sent, lines, lookup, until)
+    names = sorted(r.source_file for r in sent.collect())
+    bad = spark.createDataFrame([(n,) for n in names[1::4]] + [("zone/never sent",)], "source_file string")
+    stage, full = Warehouse.stage, Warehouse(spark, str(tmp_path)).read("gold.fact_trips").count()
+    for stop in ("silver.silver_trips", "gold.fact_trips", warehouse.LEDGER):
+        def failing(self, df, table, *args, **kwargs):
+            if table == stop:
+                raise Stop
+            return stage(self, df, table, *args, **kwargs)
+
+        monkeypatch.setattr(Warehouse, "stage", failing)
+        with pytest.raises(Stop):
+            warehouse.withdraw(Warehouse(spark, str(tmp_path)), bad)
+        monkeypatch.setattr(Warehouse, "stage", stage)
+        assert Warehouse(spark, str(tmp_path)).read("gold.fact_trips").count() == full
+    wh = Warehouse(spark, str(tmp_path))
+    counts = {r.table_name: (r.rows_before, r.rows_after) for r in warehouse.withdraw(wh, bad).collect()}
+    again = {r.table_name: (r.rows_before, r.rows_after) for r in warehouse.withdraw(wh, bad).collect()}
+    assert again == {t: (after, after) for t, (_, after) in counts.items()}
+    assert warehouse.refresh(wh, sent, lines, lookup, until) == 0
+    zone, gps = (lines[f].join(bad, "source_file", "left_anti") for f in ("zone", "gps"))
+    trips = silver.silver_trips(zone)
+    same(wh.read("bronze.bronze_v1").select(*GPS.fields), gps.select(*GPS.fields))
+    same(wh.read("bronze.bronze_v2").select(*ZONE.fields), zone.select(*ZONE.fields))
+    same(wh.read("silver.silver_trips_unified"), silver.silver_trips_unified(gps, zone))
+    same(wh.read("silver.silver_trips").select("trip_id"), trips.select("trip_id"))
+    same(wh.read("gold.dim_datetime"), gold.dim_datetime(trips))
+    same(wh.read("gold.fact_trips"), gold.fact_trips(wh.read("silver.silver_trips")))
+    assert counts["fact_trips"] == (full, wh.read("gold.fact_trips").count())
+    assert wh.read(warehouse.WITHDRAWN_LINES).count() == sum(counts[t][0] - counts[t][1] for t in ("bronze_v1", "bronze_v2")) > 0
