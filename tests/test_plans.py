@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from taxilake.plans import jobs
+from taxilake.plans import jobs, silver
 from taxilake.plans.pipeline import pipeline
 from tests.conftest import data_dir
 
@@ -46,3 +46,12 @@ def test_scan_reads_only_needed_columns(spark):
     df = jobs.vendor_code_audit(spark, data_dir("sf0.01"))
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<VendorID:string>" in text or "struct<VendorID:string>" in text
+
+
+def test_narrow_dedup_shuffles_only_the_columns_asked_for(spark, p):
+    def combined(*columns):
+        (line,) = [x for x in plan(silver.silver_columns(p.bronze_v2, *columns)).splitlines() if "partial_min" in x]
+        return line
+
+    assert "tip_amount" in combined("pickup_datetime", "tip_amount")
+    assert "tip_amount" not in combined("pickup_datetime")
