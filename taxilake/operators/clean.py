@@ -75,3 +75,15 @@ def dedup_by_key(df: DataFrame, key: str, order: Sequence[str] | None = None) ->
     best = F.min(F.struct(*[F.col(c) for c in order + rest])).alias("_best")
     out = df.groupBy(key).agg(best)
     return out.select(key, *[F.col(f"_best.{c}").alias(c) for c in order + rest]).select(df.columns)
+
+
+def pruned_dedup_by_key(df: DataFrame, key: str, rank: str) -> DataFrame:
+    """One row per ``key``, that of the smallest ``rank``, without ``rank``.
+
+    Every column is an aggregate of its own, so Catalyst drops those that the query does not
+    read before the shuffle, and columns of fixed width aggregate by hash instead of by sort.
+    Takes more room than ``dedup_by_key`` where most columns are read, as the rank goes with each.
+    Rows of one key with equal ranks must be equal.
+    """
+    others = [c for c in df.columns if c not in (key, rank)]
+    return df.groupBy(key).agg(*[F.min_by(c, rank).alias(c) for c in others])

@@ -75,8 +75,7 @@ def occupied_taxis(trips: DataFrame, max_minutes: float = MAX_TRIP_MINUTES) -> D
 
 
 def peak_occupied_taxis(spark: SparkSession, source_dir: str) -> DataFrame:
-    lines = pipeline(spark, source_dir).bronze_v2
-    return occupied_taxis(silver.silver_columns(lines, "pickup_datetime", "dropoff_datetime", "trip_duration_min"))
+    return occupied_taxis(pipeline(spark, source_dir).report_silver)
 
 
 # forecast -----------------------------------------------------------------------------------

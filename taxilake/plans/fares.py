@@ -147,8 +147,8 @@ def net_revenue(settled: DataFrame) -> DataFrame:
 def net_revenue_after_refunds(spark: SparkSession, source_dir: str) -> DataFrame:
     """Net revenue by month; the cancelled charges' ids are stored for reports to leave out."""
     state_root(spark)
-    lines = pipeline(spark, source_dir).bronze_v2
-    settled = settle_refunds(silver.silver_columns(lines, *silver.REFUND_COLUMNS), silver.refund_lines(lines)).checkpoint()
+    p = pipeline(spark, source_dir)
+    settled = settle_refunds(p.report_silver, silver.refund_lines(p.bronze_v2)).checkpoint()
     wh = lasting_warehouse(spark, source_dir, "refunds")
     wh.stage(settled.where("settled AND NOT is_refund").select("trip_id"), "gold.cancelled_charges")
     found = wh.stage(net_revenue(settled), "gold.net_revenue")

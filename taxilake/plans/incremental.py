@@ -23,7 +23,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from taxilake.operators.clean import dedup_by_key
 from taxilake.operators.sequence import with_gap_free_ids
 from taxilake.operators.star import broadcast_if_small
 from taxilake.plans import gold, silver
@@ -71,7 +70,7 @@ def _merged_files(lake: Lakehouse) -> set[str]:
 def merge_batch(lake: Lakehouse, lines: DataFrame, files: list[str]) -> DataFrame:
     """Merge the lines of ``files`` into silver; return the batch's trips, new or not (stored)."""
     picked = lines.where(F.col("source_file").isin(*files)).drop("source_file")
-    batch = dedup_by_key(silver.silver_candidates(picked), "trip_id").checkpoint(eager=True)
+    batch = silver.silver_trips(picked).checkpoint(eager=True)
     inserted = batch
     if lake.exists(SILVER_LAYER, SILVER_TABLE):
         # a trip's id holds its pickup time, so its repeats lie in the batch's own span

@@ -86,6 +86,11 @@ class Pipeline:
     def silver(self) -> DataFrame:
         return silver.silver_trips(self.bronze_v2)
 
+    @cached_property
+    def report_silver(self) -> DataFrame:
+        """Silver's rows by a plan that shuffles only the columns read from it."""
+        return silver.silver_for_reports(self.bronze_v2)
+
     @cached_property
     def unified(self) -> DataFrame:
         return silver.silver_trips_unified(self.bronze_v1, self.bronze_v2)
@@ -93,7 +98,7 @@ class Pipeline:
     # gold
     @cached_property
     def dim_datetime(self) -> DataFrame:
-        return gold.dim_datetime(self.silver)
+        return gold.dim_datetime(self.report_silver)
 
     @cached_property
     def dim_vendor(self) -> DataFrame:
@@ -110,7 +115,7 @@ class Pipeline:
     @cached_property
     def fact_rows(self) -> DataFrame:
         """Fact rows without ``fact_id``, for reports that do not need it."""
-        return gold.fact_rows(self.silver)
+        return gold.fact_rows(self.report_silver)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -134,7 +139,7 @@ class Pipeline:
         Jobs that read silver more than once (a fact and a dimension, or a
         suite's several scans) then parse the raw lines a single time.
         """
-        self.__dict__["silver"] = lake.write(self.silver, layer, table)
+        self.__dict__["silver"] = self.__dict__["report_silver"] = lake.write(self.silver, layer, table)
         for name in ("dim_datetime", "fact_rows", "fact", "star_rows", "star"):
             self.__dict__.pop(name, None)
         return self

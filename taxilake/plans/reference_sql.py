@@ -6,13 +6,14 @@ tests run them in DuckDB and compare with the Spark jobs. The shared steps
 (typing, the trip key, silver, the dimensions and the fact) are written once
 as CTE text and prefixed to each query.
 
-Silver keeps, per trip_id, the row that is smallest over the remaining
-columns in output order with NULLs first, which is the survivor the Spark
-job picks.
+Silver keeps, per trip_id, the row whose raw line has the smallest MD5, which
+is the survivor the Spark job picks.
 """
 
 from __future__ import annotations
 
+from taxilake.sources.layouts import ZONE
+
 _INT = r"[+-]?[0-9]+"
 _DEC = r"([+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?|NaN)"
 _TS = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}"
@@ -48,9 +49,12 @@ def _ttext(v: str) -> str:
     return f"strftime({v}, '%Y-%m-%d %H:%M:%S')"
 
 
+_LINE = ", ".join(f"coalesce({c}, chr(30))" for c in ZONE.fields)
+
 _TYPED = f"""
 typed AS (
   SELECT
+    md5(concat_ws(chr(31), {_LINE})) AS line_hash,
     VendorID AS vendor_raw,
     {_int('VendorID')} AS vendor_id,
     {_ts('tpep_pickup_datetime')} AS pickup_datetime,
@@ -87,11 +91,10 @@ _SILVER_COLS = ("vendor_id, pickup_datetime, dropoff_datetime, trip_duration_min
                 "trip_distance, ratecode_id, store_and_fwd_flag, payment_type, pu_location_id, "
                 "do_location_id, fare_amount, extra, mta_tax, tip_amount, tolls_amount, "
                 "improvement_surcharge, congestion_surcharge, total_amount")
-_ORDER = ", ".join(f"{c.strip()} ASC NULLS FIRST" for c in _SILVER_COLS.split(","))
 
 _SILVER = f"""
 candidates AS (
-  SELECT trip_id, coalesce(vendor_id, -1) AS vendor_id, pickup_datetime, dropoff_datetime,
+  SELECT line_hash, trip_id, coalesce(vendor_id, -1) AS vendor_id, pickup_datetime, dropoff_datetime,
     round((epoch(dropoff_datetime) - epoch(pickup_datetime)) / 60.0, 2) AS trip_duration_min,
     CASE WHEN passenger_count IS NULL THEN 1 WHEN passenger_count BETWEEN 1 AND 6
          THEN passenger_count END AS passenger_count,
@@ -113,7 +116,7 @@ candidates AS (
 ),
 silver AS (
   SELECT trip_id, {_SILVER_COLS} FROM (
-    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY {_ORDER}) AS rn FROM candidates
+    SELECT *, row_number() OVER (PARTITION BY trip_id ORDER BY line_hash) AS rn FROM candidates
   ) WHERE rn = 1
 )"""
 
@@ -183,7 +186,7 @@ star AS (
 
 _WITH = "WITH " + ",".join([_TYPED, _KEYED, _SILVER, _DIMS]) + "\n"
 
-TYPED_ZONE_TRIPS = _WITH + "SELECT * FROM typed"
+TYPED_ZONE_TRIPS = _WITH + "SELECT * EXCLUDE (line_hash) FROM typed"
 
 _ZONE_RAW = ("VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, passenger_count, trip_distance, "
              "RatecodeID, store_and_fwd_flag, PULocationID, DOLocationID, payment_type, fare_amount, "

@@ -91,6 +91,9 @@ UNIFIED_KEY_PARTS = ("pickup_datetime", "dropoff_datetime", "trip_distance")
 # What a refund shares with the charge it cancels; its total is the opposite.
 REFUND_COLUMNS = ("vendor_id", "pickup_datetime", "dropoff_datetime", "pu_location_id", "do_location_id", "total_amount")
 
+# Orders the lines of one trip; the first is the row that silver keeps.
+LINE_RANK = "line_rank"
+
 SILVER_COLUMNS = (
     "trip_id", "vendor_id", "pickup_datetime", "dropoff_datetime", "trip_duration_min",
     "passenger_count", "trip_distance", "ratecode_id", "store_and_fwd_flag", "payment_type",
@@ -169,6 +172,12 @@ def trip_key_hash(bronze_v2: DataFrame) -> DataFrame:
                             raw_trip_key("VendorID", TRIP_KEY_PARTS, ZONE_TYPES).alias("trip_id"))
 
 
+def line_rank(fields: tuple[str, ...]) -> F.Column:
+    """A number drawn from the raw text of a line, which orders lines that share a trip_id."""
+    text = F.concat_ws("\x1f", *[F.coalesce(F.col(c), F.lit("\x1e")) for c in fields])
+    return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("long")
+
+
 # silver steps --------------------------------------------------------------------
 
 def repair_measures(df: DataFrame) -> DataFrame:
@@ -190,6 +199,8 @@ def silver_candidates(bronze_v2: DataFrame, strict_times: bool = False, keep: tu
     the silver columns, and the raw ones in ``keep``, but may hold a trip more than once.
     """
     keyed = bronze_v2.withColumn("trip_id", raw_trip_key("VendorID", TRIP_KEY_PARTS, ZONE_TYPES))
+    if LINE_RANK in keep:
+        keyed = keyed.withColumn(LINE_RANK, line_rank(ZONE.fields))
     typed = evaluate_once(cast_columns(
         keyed, ZONE_TYPES, keep=("trip_id", *keep),
         strict=("pickup_datetime", "dropoff_datetime") if strict_times else ()))
@@ -202,17 +213,20 @@ def silver_candidates(bronze_v2: DataFrame, strict_times: bool = False, keep: tu
     return filled.select(*SILVER_COLUMNS, *keep)
 
 
+def one_line_per_trip(ranked: DataFrame) -> DataFrame:
+    """Silver's rows: of the candidates that share a trip_id, the one whose raw line ranks first."""
+    return clean.dedup_by_key(ranked, "trip_id", order=[LINE_RANK]).select(*SILVER_COLUMNS)
+
+
 def silver_trips(bronze_v2: DataFrame, strict_times: bool = False) -> DataFrame:
     """One row per trip_id from the zone layout; the survivor is deterministic."""
-    return clean.dedup_by_key(silver_candidates(bronze_v2, strict_times), "trip_id")
-
+    return one_line_per_trip(silver_candidates(bronze_v2, strict_times, keep=(LINE_RANK,)))
 
-def silver_columns(bronze_v2: DataFrame, *columns: str) -> DataFrame:
-    """One row per trip_id with only some silver columns, so that no others are shuffled.
 
-    Which of several rows with one trip_id survives may differ from ``silver_trips``.
-    """
-    return clean.dedup_by_key(silver_candidates(bronze_v2).select("trip_id", *columns), "trip_id")
+def silver_for_reports(bronze_v2: DataFrame) -> DataFrame:
+    """The rows of ``silver_trips``, for queries that need few columns: no others are shuffled."""
+    ranked = silver_candidates(bronze_v2, keep=(LINE_RANK,))
+    return clean.pruned_dedup_by_key(ranked, "trip_id", LINE_RANK).select(*SILVER_COLUMNS)
 
 
 def refund_lines(bronze_v2: DataFrame) -> DataFrame:

@@ -100,6 +100,6 @@ def test_refund_lines_are_those_that_silver_drops(spark):
     lines = pipeline(spark, data_dir("sf0.01")).bronze_v2
     refunds = silver.refund_lines(lines).checkpoint()
     assert refunds.count() > 0 and refunds.where("total_amount >= 0").count() == 0
-    charges = silver.silver_columns(lines, *silver.REFUND_COLUMNS)
+    charges = silver.silver_for_reports(lines)
     assert charges.join(refunds, "trip_id", "left_semi").count() == 0
     assert charges.count() == silver.silver_trips(lines).count()

@@ -48,10 +48,21 @@ def test_scan_reads_only_needed_columns(spark):
     assert "ReadSchema: struct<VendorID:string>" in text or "struct<VendorID:string>" in text
 
 
-def test_narrow_dedup_shuffles_only_the_columns_asked_for(spark, p):
-    def combined(*columns):
-        (line,) = [x for x in plan(silver.silver_columns(p.bronze_v2, *columns)).splitlines() if "partial_min" in x]
-        return line
-
-    assert "tip_amount" in combined("pickup_datetime", "tip_amount")
-    assert "tip_amount" not in combined("pickup_datetime")
+def test_reports_shuffle_only_the_columns_they_read(spark):
+    text = plan(jobs.congestion_surcharge_by_month(spark, data_dir("sf0.01")))
+    (dedup,) = [x for x in text.splitlines() if "partial_min_by" in x]
+    assert "HashAggregate" in dedup and "congestion_surcharge" in dedup
+    assert not any(c in dedup for c in ("tip_amount", "passenger_count", "fare_amount", "store_and_fwd_flag"))
+
+
+def test_both_dedups_keep_the_same_row_of_each_trip(spark, p):
+    # made-up lines: three of one trip that differ outside the trip's key, and one with other nulls
+    line = {c: "1" for c in p.bronze_v2.columns} | {
+        "tpep_pickup_datetime": "2017-03-04 05:06:07", "tpep_dropoff_datetime": "2017-03-04 05:16:07"}
+    lines = spark.createDataFrame([line | {"tip_amount": tip, "passenger_count": n}
+                                   for tip, n in (("1.5", "2"), ("2.5", None), (None, "4"), ("2.5", None))],
+                                  p.bronze_v2.schema)
+    for rows in (lines, p.bronze_v2):
+        whole, pruned = silver.silver_trips(rows), silver.silver_for_reports(rows)
+        assert whole.exceptAll(pruned).isEmpty() and pruned.exceptAll(whole).isEmpty()
+    assert silver.silver_trips(lines).count() == 1
