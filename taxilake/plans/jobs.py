@@ -3,7 +3,8 @@
 The source folder holds the landed tables ``trips_zone``, ``trips_gps``,
 ``deliveries`` and ``zone_lookup`` as Parquet. Jobs that store tables write
 them to a lakehouse under the session's shared checkpoint folder
-(``spark.checkpoint.dir``), in a sub-folder of their own per call.
+(``spark.checkpoint.dir``). Jobs named for a table replace that table of the same source
+folder; other jobs keep what they store in a sub-folder of their own per call.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from taxilake.operators.quality import quality_report
 from taxilake.operators.summary import layer_summary
 from taxilake.plans import audits, bronze, gold, reports, silver, suites
 from taxilake.plans.pipeline import Pipeline, Sources, pipeline
-from taxilake.sources.lakehouse import Lakehouse
+from taxilake.sources.lakehouse import Lakehouse, LastingLakehouse
 
 log = logging.getLogger(__name__)
 
@@ -31,6 +32,10 @@ def _lake(spark: SparkSession) -> Lakehouse:
     return Lakehouse.in_state_root(spark)
 
 
+def _tables(spark: SparkSession, source_dir: str) -> Lakehouse:
+    return LastingLakehouse.of_source(spark, source_dir)
+
+
 # bronze -------------------------------------------------------------------------
 
 def gps_batches(lines: DataFrame) -> list[DataFrame]:
@@ -41,12 +46,12 @@ def gps_batches(lines: DataFrame) -> list[DataFrame]:
 
 def bronze_gps_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return bronze.bronze_gps(_lake(spark), gps_batches(src.gps_lines())).table
+    return bronze.bronze_gps(_tables(spark, source_dir), gps_batches(src.gps_lines())).table
 
 
 def bronze_zone_ingest(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    return bronze.bronze_zones(_lake(spark), src.zone_lines()).table
+    return bronze.bronze_zones(_tables(spark, source_dir), src.zone_lines()).table
 
 
 def bronze_layer_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -152,13 +157,13 @@ def write_quality(lake: Lakehouse, report: DataFrame) -> DataFrame:
 
 def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build silver from bronze v2 as landed."""
-    lake = _lake(spark)
+    lake = _tables(spark, source_dir)
     v2 = bronze.bronze_zones(lake, Sources(spark, source_dir).zone_lines()).table
     return build_silver(lake, v2.drop(*bronze.AUDIT_COLUMNS))
 
 
 def silver_trips_strict(spark: SparkSession, source_dir: str) -> DataFrame:
-    lake = _lake(spark)
+    lake = _tables(spark, source_dir)
     v2 = Sources(spark, source_dir).zone_lines().drop("source_file")
     return build_silver(lake, v2, strict_times=True)
 
@@ -177,7 +182,7 @@ def trip_key_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def silver_trips_unified(spark: SparkSession, source_dir: str) -> DataFrame:
     src = Sources(spark, source_dir)
-    lake = _lake(spark)
+    lake = _tables(spark, source_dir)
     v1 = bronze.bronze_gps(lake, gps_batches(src.gps_lines())).table
     v2 = bronze.bronze_zones(lake, src.zone_lines()).table
     unified = silver.silver_trips_unified(v1.drop(*bronze.AUDIT_COLUMNS),
@@ -282,7 +287,7 @@ def fact_trips_incremental_refresh(spark: SparkSession, source_dir: str) -> Data
 # gold ---------------------------------------------------------------------------
 
 def dim_datetime(spark: SparkSession, source_dir: str) -> DataFrame:
-    lake = _lake(spark)
+    lake = _tables(spark, source_dir)
     dim = pipeline(spark, source_dir).dim_datetime
     return write_dim_datetime(lake, dim)
 
@@ -295,7 +300,7 @@ def write_dim_datetime(lake: Lakehouse, dim: DataFrame) -> DataFrame:
 
 
 def dim_location(spark: SparkSession, source_dir: str) -> DataFrame:
-    lake = _lake(spark)
+    lake = _tables(spark, source_dir)
     dim = pipeline(spark, source_dir).dim_location
     return lake.write(dim.repartition(1).sortWithinPartitions("location_id"), GOLD_LAYER, "dim_location")
 
@@ -309,16 +314,12 @@ def write_fact(lake: Lakehouse, fact: DataFrame, mode: str = "overwrite",
 
 
 def fact_trips(spark: SparkSession, source_dir: str) -> DataFrame:
-    return write_fact(_lake(spark), pipeline(spark, source_dir).fact)
+    return write_fact(_tables(spark, source_dir), pipeline(spark, source_dir).fact)
 
 
-def build_gold(lake: Lakehouse, p: Pipeline, silver_df: DataFrame | None = None) -> dict:
-    """Write all five gold tables in dependency order; return them as stored."""
+def build_gold(lake: Lakehouse, p: Pipeline, s: DataFrame) -> dict:
+    """Write all five gold tables from silver ``s``, in dependency order; return them as stored."""
     lake.ensure_namespace(GOLD_LAYER)
-    s = silver_df
-    if s is None:
-        s = (lake.read(SILVER_LAYER, "silver_trips") if lake.exists(SILVER_LAYER, "silver_trips")
-             else lake.write(p.silver, SILVER_LAYER, "silver_trips"))
     out = {
         "dim_datetime": write_dim_datetime(lake, gold.dim_datetime(s)),
         "dim_vendor": lake.write(p.dim_vendor, GOLD_LAYER, "dim_vendor"),
@@ -340,8 +341,9 @@ def _row_counts(tables: dict) -> DataFrame:
 
 
 def gold_star_build(spark: SparkSession, source_dir: str) -> DataFrame:
-    lake = _lake(spark)
-    return _row_counts(build_gold(lake, pipeline(spark, source_dir)))
+    lake = _tables(spark, source_dir)
+    p = pipeline(spark, source_dir)
+    return _row_counts(build_gold(lake, p, lake.write(p.silver, SILVER_LAYER, "silver_trips")))
 
 
 def star_trips(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -366,7 +368,7 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Bronze, silver, unified silver and gold, then every declared suite."""
     src = Sources(spark, source_dir)
     p = Pipeline(src)
-    lake = _lake(spark)
+    lake = _tables(spark, source_dir)
     for layer in ("bronze", SILVER_LAYER, GOLD_LAYER):
         lake.ensure_namespace(layer)
     v1 = bronze.bronze_gps(lake, gps_batches(src.gps_lines())).table.drop(*bronze.AUDIT_COLUMNS)
@@ -468,7 +470,7 @@ def approx_duration_quantiles_by_hour(spark: SparkSession, source_dir: str) -> D
 def daily_kpis(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily key figures, stored partitioned by year (overwritten on rerun)."""
     daily = reports.daily_kpis(pipeline(spark, source_dir).fact_rows_with_dates())
-    stored = _lake(spark).write(daily, GOLD_LAYER, "daily_kpis", partition_by=["year"])
+    stored = _tables(spark, source_dir).write(daily, GOLD_LAYER, "daily_kpis", partition_by=["year"])
     return stored.select("date_only", "year", "trips", "passengers", "distance", "revenue", "tips")
 
 

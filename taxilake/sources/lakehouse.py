@@ -4,14 +4,15 @@ Tables are external tables at ``<root>/<layer>/<table>``, written in a
 columnar format (Parquet by default) and registered in the session catalog
 so SQL can reach them as ``bronze.bronze_v2``, ``gold.fact_trips`` and so on.
 
-A Parquet overwrite is not atomic: readers that list the folder while a
+A plain Parquet overwrite is not atomic: readers that list the folder while a
 write commits can see a mix of old and new files, and a failed overwrite can
-leave the folder empty. Jobs that must keep the previous contents on failure
-validate their input before the write starts.
+leave the folder empty. ``LastingLakehouse`` is for tables that later runs
+replace: an overwrite there takes effect once all of its files are stored.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from taxilake.session import state_root
+from taxilake.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -102,3 +104,36 @@ class Lakehouse:
                 self.spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
         except AnalysisException as exc:
             log.warning("catalog entry %s not updated: %s", name, exc)
+
+
+class LastingLakehouse(Lakehouse):
+    """Tables that outlive the job: an overwrite replaces the last one whole, or not at all.
+
+    Each table has two folders. An overwrite fills the one not in use and then commits the
+    change, so a run that stops leaves the table as it was, and readers can finish on the old
+    rows until the next overwrite. Appends and partition overwrites go to the folder in use.
+    One job at a time may overwrite a table.
+    """
+
+    @classmethod
+    def of_source(cls, spark: SparkSession, source_dir: str) -> "LastingLakehouse":
+        """The tables built from one source folder, below the session's shared checkpoint folder."""
+        key = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+        return cls(spark, f"{state_root(spark)}/warehouses/tables-{key}")
+
+    def _versions(self, layer: str, table: str) -> Warehouse:
+        return Warehouse(self.spark, f"{self.root}/{layer}.{table}")
+
+    def path(self, layer: str, table: str) -> str:
+        return self._versions(layer, table).folder("rows") or super().path(layer, table)
+
+    def write(self, df: DataFrame, layer: str, table: str, mode: str = "overwrite",
+              partition_by: Sequence[str] | None = None,
+              dynamic_partitions: bool = False) -> DataFrame:
+        if mode != "overwrite" or dynamic_partitions:
+            return super().write(df, layer, table, mode, partition_by, dynamic_partitions)
+        versions = self._versions(layer, table)
+        versions.replace(df, "rows", partition_by or ())
+        versions.commit()
+        self.register(layer, table, partitioned=bool(partition_by))
+        return self.read(layer, table)

@@ -43,6 +43,11 @@ class Warehouse:
     def exists(self, table: str) -> bool:
         return table in self._tables
 
+    def folder(self, table: str) -> str | None:
+        """Where the rows of a table that was stored as a whole are now; None if there is no such table."""
+        parts = self._tables.get(table, {"parts": {}})["parts"]
+        return f"{self.root}/{table}/{parts[WHOLE]}" if WHOLE in parts else None
+
     def read(self, table: str, *parts: str) -> DataFrame:
         """A table's rows, or those of some parts; what this run staged counts already."""
         known = self._tables[table]
