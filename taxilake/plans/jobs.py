@@ -434,7 +434,7 @@ def revenue_by_payment_year(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def revenue_by_vendor_year(spark: SparkSession, source_dir: str) -> DataFrame:
     p = pipeline(spark, source_dir)
-    return reports.revenue_by_vendor_year(p.fact, gold.dim_vendor(spark))
+    return reports.revenue_by_vendor_year(p.fact_rows, p.dim_vendor)
 
 
 def airport_trips_summary(spark: SparkSession, source_dir: str) -> DataFrame:
