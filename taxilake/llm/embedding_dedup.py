@@ -1,8 +1,8 @@
 """Near-duplicate embeddings of one label, by comparing all of its vectors.
 
 Equal vectors are folded into one class first. The classes of a label are dealt into
-shards of a bounded size, and every shard is compared with every class of its label, in
-blocks, so no link is missed. A matrix product in single precision finds the candidates;
+shards of a bounded size, and every two shards of a label meet once, in a task that holds
+just these two, so no link is missed. A matrix product in single precision finds the candidates;
 pairs count once their cosine in double precision reaches the threshold. At this shard size
 the product takes less time than searching a graph of neighbours, which also misses links.
 
@@ -13,7 +13,6 @@ output grows with the vectors and not with the links among them.
 from __future__ import annotations
 
 import pickle
-from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -23,22 +22,24 @@ from pyspark.sql import functions as F
 from taxilake.llm.components import connected_components
 from taxilake.session import state_root
 
-#: Classes in a shard, on average.
-SHARD_VECTORS = 8_000
-BLOCK = 1_024
+#: Classes in a shard, on average; fewer if they are wider than ``SHARD_WIDTH`` numbers.
+SHARD_VECTORS = 16_000
+SHARD_WIDTH = 64
+BLOCK = 256  # vectors compared with a shard at once
+CHECKED = 1 << 20  # numbers read at once to confirm candidates
 _SLACK = 1e-4  # more than single precision's error
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
 
 def _pack(part: pd.DataFrame) -> pd.DataFrame:
     """One row with a shard's ids, copies and vectors."""
-    vectors = np.stack(part["embedding"].to_numpy()).astype(np.float64)
-    body = part["rep"].to_numpy(np.int64), part["copies"].to_numpy(np.int64), vectors
+    body = part["rep"].to_numpy(np.int64), part["copies"].to_numpy(np.int64), np.stack(part["embedding"].to_numpy())
     return pd.DataFrame({"label": [part["label"].iloc[0]], "shard": [part["shard"].iloc[0]],
-                         "n": [len(part)], "body": [pickle.dumps(body)]})
+                         "shards": [part["shards"].iloc[0]], "body": [pickle.dumps(body)]})
 
 
 def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -59,31 +60,45 @@ def _roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         root = new
 
 
-def _link_blocks(threshold: float):
-    def run(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for own, other, block in zip(batch["own"], batch["other"], batch["block"]):
-                ids, copies, vectors = pickle.loads(own)
-                unit = _unit(vectors)
-                theirs, _, asked = pickle.loads(other)
-                part = slice(block * BLOCK, (block + 1) * BLOCK)
-                theirs, asked = theirs[part], _unit(asked[part])
-                q, at = np.nonzero(asked.astype(np.float32) @ unit.astype(np.float32).T >= threshold - _SLACK)
-                sure = theirs[q] != ids[at]
-                for i in range(0, len(q), BLOCK * 64):
-                    near = slice(i, i + BLOCK * 64)
-                    sure[near] &= np.einsum("md,md->m", asked[q[near]], unit[at[near]]) >= threshold
-                q, at = q[sure], at[sure]
-                counts = np.bincount(q, weights=copies[at], minlength=len(theirs)).astype(np.int64)
-                linked = np.flatnonzero(counts)
-                nodes, roots = _roots(theirs[q], ids[at])
-                yield pd.DataFrame({"rep": np.concatenate((theirs[linked], nodes)),
-                                    "links": np.concatenate((counts[linked], np.zeros(len(nodes), np.int64))),
-                                    "root": np.concatenate((theirs[linked], roots))})
+def _link_shards(threshold: float):
+    """Compares the two shards of a group, or its only one with itself."""
+    def run(part: pd.DataFrame) -> pd.DataFrame:
+        packs = [pickle.loads(body) for body in part["body"]]
+        (ids, copies, vectors), (others, other_copies, asked) = packs[0], packs[-1]
+        if len(packs) == 1 and part["low"].iloc[0] != part["high"].iloc[0]:  # the other shard is empty
+            asked = asked[:0]
+        unit = _unit(vectors)
+        single = unit.astype(np.float32).T
+        links, other_links = np.zeros(len(ids), np.int64), np.zeros(len(others), np.int64)
+        nodes = roots = np.empty(0, np.int64)
+        for start in range(0, len(asked), BLOCK):
+            block = _unit(asked[start:start + BLOCK])
+            q, at = np.nonzero(block.astype(np.float32) @ single >= threshold - _SLACK)
+            sure = others[start + q] != ids[at]
+            step = max(1, CHECKED // unit.shape[1])
+            for i in range(0, len(q), step):
+                near = slice(i, i + step)
+                sure[near] &= np.einsum("md,md->m", block[q[near]], unit[at[near]]) >= threshold
+            q, at = start + q[sure], at[sure]
+            other_links += np.bincount(q, weights=copies[at], minlength=len(others)).astype(np.int64)
+            if len(packs) == 2:
+                links += np.bincount(at, weights=other_copies[q], minlength=len(ids)).astype(np.int64)
+            found = _roots(others[q], ids[at])
+            nodes, roots = _roots(np.concatenate((nodes, found[0])), np.concatenate((roots, found[1])))
+        counted = np.concatenate((ids[links > 0], others[other_links > 0]))
+        return pd.DataFrame({
+            "rep": np.concatenate((counted, nodes)), "root": np.concatenate((counted, roots)),
+            "links": np.concatenate((links[links > 0], other_links[other_links > 0], np.zeros(len(nodes), np.int64)))})
 
     return run
 
 
+def meetings(packs: DataFrame) -> DataFrame:
+    """Each shard once for every shard of its label, under the numbers of the two that meet."""
+    partners = packs.select("label", "shard", "body", F.explode(F.expr("sequence(0, shards - 1)")).alias("other"))
+    return partners.select("label", F.least("shard", "other").alias("low"), F.greatest("shard", "other").alias("high"), "body")
+
+
 def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98,
                            shard_vectors: int = SHARD_VECTORS) -> DataFrame:
     """(vec_id, n_links, component_id) for every row of ``vectors`` (vec_id, embedding, label).
@@ -93,8 +108,9 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98,
     lengths are compared with those of their own. Rows that repeat an id are one vector each.
     """
     state_root(vectors.sparkSession)
+    single = dict(vectors.dtypes)["embedding"] == "array<float>"
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label",
-                          F.col("embedding").cast("array<double>").alias("embedding"))
+                          F.col("embedding").cast("array<float>" if single else "array<double>").alias("embedding"))
     sound = rows.where(
         F.col("label").isNotNull() & F.col("vec_id").isNotNull() & F.exists("embedding", lambda x: x != 0)
         & F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
@@ -103,18 +119,16 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.98,
                .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"),
                     F.first("embedding").alias("embedding"))
                .withColumn("label", F.struct("label", F.size("embedding").alias("width"))).checkpoint())
-    sizes = classes.groupBy("label").agg(F.ceil(F.count("*") / shard_vectors).alias("shards"))
+    sizes = classes.groupBy("label").agg(F.ceil(
+        F.count("*") * F.greatest("label.width", F.lit(SHARD_WIDTH)) / (SHARD_WIDTH * shard_vectors)).alias("shards"))
     shards = (classes.join(sizes, "label")
               .select(F.to_json("label").alias("label"), F.pmod(F.xxhash64("rep"), "shards").cast("long").alias("shard"),
-                      "rep", "copies", "embedding"))
+                      "shards", "rep", "copies", "embedding"))
     packs = (shards.groupBy("label", "shard")
-             .applyInPandas(_pack, "label string, shard bigint, n bigint, body binary").checkpoint())
-    tasks = (packs.select("label", F.col("shard").alias("to"), F.col("body").alias("own"))
-             .join(packs.select("label", "shard", F.col("body").alias("other"),
-                                F.explode(F.expr(f"sequence(0, (n - 1) div {BLOCK})")).alias("block")), "label"))
-    spread = max(1, int(packs.agg(F.sum(F.ceil(F.col("n") / BLOCK))).first()[0] or 1))
-    found = (tasks.repartition(spread, "label", "to", "shard", "block").select("own", "other", "block")
-             .mapInPandas(_link_blocks(threshold), "rep bigint, links bigint, root bigint").checkpoint())
+             .applyInPandas(_pack, "label string, shard bigint, shards bigint, body binary").checkpoint())
+    spread = int(packs.agg(F.sum(F.col("shards") + 1)).first()[0] or 2) // 2  # a task for each two shards that meet
+    found = (meetings(packs).repartition(spread, "label", "low", "high").groupBy("label", "low", "high")
+             .applyInPandas(_link_shards(threshold), "rep bigint, links bigint, root bigint").checkpoint())
     counts = found.groupBy("rep").agg(F.sum("links").alias("links"))
     members = sound.select("vec_id", F.struct("label", F.size("embedding").alias("width")).alias("label"), "print").join(
         classes.select("label", "print", "rep", "copies"), ["label", "print"])

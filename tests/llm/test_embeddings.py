@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
-from taxilake.llm.embedding_dedup import SHARD_VECTORS, near_duplicate_vectors
+from taxilake.llm.embedding_dedup import SHARD_VECTORS, meetings, near_duplicate_vectors
 
 
 def test_links_and_components_match_brute_force(spark):
@@ -61,3 +62,10 @@ def test_rare_pairs_across_full_shards_are_all_found(spark):
     got = near_duplicate_vectors(vectors).toPandas().sort_values("vec_id")
     assert (got["n_links"].to_numpy() == links).all()
     assert (got["component_id"].to_numpy() == smallest).all()
+
+
+def test_shards_meet_once_and_two_at_a_time(spark):
+    packs = spark.createDataFrame([("x", i, 4, bytes([i])) for i in range(4)], "label string, shard long, shards long, body binary")
+    met = {(r.low, r.high): sorted(r.bodies) for r in meetings(packs).groupBy("low", "high").agg(
+        F.collect_list("body").alias("bodies")).collect()}
+    assert met == {(i, j): [bytes([x]) for x in sorted({i, j})] for i in range(4) for j in range(i, 4)}
