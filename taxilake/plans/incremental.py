@@ -18,6 +18,7 @@ keep their files.
 from __future__ import annotations
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,17 +36,23 @@ SILVER_LAYER = "silver"
 GOLD_LAYER = "gold"
 SILVER_TABLE = "silver_trips"
 LEDGER_TABLE = "silver_merge_ledger"
+BATCH_GROWTH = 3
 
 
 @dataclass
 class MergeOptions:
-    files_per_batch: int = 3
+    files_per_batch: int = 3  # at least
     update_time_dimension: bool = False
     refresh_fact: bool = False
 
 
-def file_batches(deliveries: DataFrame, lines: DataFrame, files_per_batch: int) -> list[list[str]]:
-    """Zone-folder files in landing order (ties by name), grouped into batches.
+def file_batches(deliveries: DataFrame, lines: DataFrame, files_per_batch: int,
+                 merged: Collection[str] = ()) -> list[list[str]]:
+    """Zone-folder files not yet ``merged``, in landing order (ties by name), grouped into batches.
+
+    A batch takes ``files_per_batch`` files, or ``BATCH_GROWTH`` times as many as were merged
+    before it if those are more. So a long backlog needs few batches, and all that they read and
+    rewrite of the stored tables grows with the backlog, not with its square.
 
     Files with lines but no delivery row come last, in name order. Only file
     names reach the driver, never rows.
@@ -56,8 +63,13 @@ def file_batches(deliveries: DataFrame, lines: DataFrame, files_per_batch: int)
     ordered = (present.join(delivered, "source_file", "left")
                .orderBy(F.col("landed_at").asc_nulls_last(), "source_file")
                .select("source_file").collect())
-    names = [r["source_file"] for r in ordered]
-    return [names[i:i + files_per_batch] for i in range(0, len(names), files_per_batch)]
+    names = [r["source_file"] for r in ordered if r["source_file"] not in merged]
+    batches, taken = [], 0
+    while taken < len(names):
+        size = max(files_per_batch, BATCH_GROWTH * (len(merged) + taken))
+        batches.append(names[taken:taken + size])
+        taken += size
+    return batches
 
 
 def _merged_files(lake: Lakehouse) -> set[str]:
@@ -126,18 +138,14 @@ def refresh_fact(lake: Lakehouse, batch: DataFrame) -> int | None:
 def merge_new_files(lake: Lakehouse, lines: DataFrame, deliveries: DataFrame,
                     options: MergeOptions = MergeOptions()) -> int:
     """Merge every landed file not yet in the ledger, batch by batch, in landing order."""
-    done = _merged_files(lake)
     merged = 0
-    for files in file_batches(deliveries, lines, options.files_per_batch):
-        todo = [f for f in files if f not in done]
-        if not todo:
-            continue
-        batch = merge_batch(lake, lines, todo)
+    for files in file_batches(deliveries, lines, options.files_per_batch, _merged_files(lake)):
+        batch = merge_batch(lake, lines, files)
         if options.update_time_dimension:
             append_new_minutes(lake, batch)
         if options.refresh_fact:
             year = refresh_fact(lake, batch)
             log.info("fact rewritten from year %s", year)
-        record_merged(lake, todo)
-        merged += len(todo)
+        record_merged(lake, files)
+        merged += len(files)
     return merged

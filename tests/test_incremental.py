@@ -190,3 +190,15 @@ def test_a_stop_at_any_write_is_made_good_by_the_rerun(spark):
         incremental.merge_new_files(lake, lines, deliveries, options)
         assert lake.read("gold", "dim_datetime").count() == minutes
         assert lake.read("gold", "fact_trips").count() == full.fact.count()
+
+
+def test_a_long_backlog_is_merged_in_few_growing_batches(spark):
+    from taxilake.plans.incremental import file_batches
+
+    names = [f"zone/{i:04d}" for i in range(1000)]
+    lines = spark.createDataFrame([(n,) for n in names], "source_file string")
+    deliveries = spark.createDataFrame([(n, "zone", i) for i, n in enumerate(names)], "source_file string, folder string, landed_at long")
+    batches = file_batches(deliveries, lines, 3)
+    assert sum(batches, []) == names
+    assert [len(b) for b in batches] == [3, 9, 36, 144, 576, 232]
+    assert file_batches(deliveries, lines, 3, set(names[:990])) == [names[990:]]
