@@ -2,10 +2,9 @@
 
 Delivered files land in a folder as Parquet files of raw lines (``source_file``
 plus the 18 zone-layout fields, all text). Each stream reads with a fixed
-schema; streams fed by the landing folder take one file per micro-batch
-(``maxFilesPerTrigger=1``), so files are processed in the order they land
-(Spark orders new files by modification time), while streams fed by another
-stream's table take its new files in bounded batches. Progress is kept in a checkpoint folder: a stopped stream restarted
+schema and takes new files in bounded micro-batches, in the order they land
+(Spark orders new files by modification time), so a long backlog needs few of them.
+Progress is kept in a checkpoint folder: a stopped stream restarted
 on the same checkpoint resumes where it stopped, with file sinks committing
 each batch exactly once.
 
@@ -14,13 +13,13 @@ each batch exactly once.
   of every ``trip_id`` (the seen ids live in the stream's state store);
 * 15-minute pickups: silver stream joined to the zones, windowed counts and
   revenue upserted into a serving table as windows change;
-* late data: daily counts with a three-day event-time watermark, writing the
-  rows that arrive too late to a side table.
+* late data: daily counts with a three-day event-time watermark that moves on
+  with every file, writing the rows that arrive too late to a side table.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
@@ -35,15 +34,13 @@ LANDED_SCHEMA = StructType([StructField("source_file", StringType(), True),
                             *ZONE.schema.fields])
 # Files older than this relative to the newest are still picked up.
 MAX_FILE_AGE = "36500d"
-# Downstream streams read the files of an upstream table sink in bounded
-# batches; order across those files does not matter to them.
-DOWNSTREAM_FILES_PER_BATCH = 1000
+FILES_PER_BATCH = 1000
 WATERMARK_DAYS = 3
 WINDOW = "15 minutes"
 
 
 def _read_files(spark: SparkSession, path: str, schema: StructType,
-                files_per_batch: int = 1) -> DataFrame:
+                files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .option("maxFileAge", MAX_FILE_AGE).parquet(path))
 
@@ -79,7 +76,7 @@ def silver_stream(spark: SparkSession, bronze_table: str, table: str, checkpoint
     state store (on disk, see ``taxilake.session``), so a repeat is dropped however
     late it arrives.
     """
-    bronze = _read_files(spark, bronze_table, BRONZE_STREAM_SCHEMA, DOWNSTREAM_FILES_PER_BATCH)
+    bronze = _read_files(spark, bronze_table, BRONZE_STREAM_SCHEMA)
     rows = silver.silver_candidates(bronze.select(*ZONE.fields)).dropDuplicates(["trip_id"])
     writer = (rows.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", table))
@@ -120,7 +117,7 @@ def pickups_per_15min_stream(spark: SparkSession, silver_table: str,
     No watermark: every trip counts however late its file lands; the window
     state is bounded by the number of windows, not by trips.
     """
-    trips = _read_files(spark, silver_table, silver.SILVER_SCHEMA, DOWNSTREAM_FILES_PER_BATCH)
+    trips = _read_files(spark, silver_table, silver.SILVER_SCHEMA)
     zones = broadcast_if_small(one_row_per_key(
         locations.select("location_id", F.col("borough").alias("pu_borough")), "location_id"))
     joined = trips.join(zones, trips["pu_location_id"] == zones["location_id"], "left")
@@ -133,10 +130,11 @@ def pickups_per_15min_stream(spark: SparkSession, silver_table: str,
 
 
 def _late_rows_sink(state_root: str):
-    """foreachBatch sink that classifies a file's rows against the watermark.
+    """foreachBatch sink that classifies each file's rows against the file's watermark.
 
-    The watermark of a batch is the latest counted pickup of all earlier
-    batches minus three days. Per batch the sink writes (overwriting its own
+    The watermark of a file is the latest counted pickup of all earlier files, in this
+    batch or before it, minus three days. Files follow each other by the time they landed,
+    then by path. Per batch the sink writes (overwriting its own
     ``epoch`` partition, so a replay never doubles) the late rows, the daily
     counts and the running latest pickup.
     """
@@ -150,15 +148,18 @@ def _late_rows_sink(state_root: str):
             prior = (spark.read.parquet(state_path).where(F.col("epoch") < epoch_id)
                      .agg(F.max("max_pickup").alias("m")).first()["m"])
         pickup = parse_time("tpep_pickup_datetime")
-        counted = batch.select("source_file", "tpep_pickup_datetime", pickup.alias("pickup")) \
-            .where(F.col("pickup").isNotNull() & F.year("pickup").between(*silver.SILVER_YEARS))
-        if prior is None:
-            late = F.lit(False)
-        else:
-            watermark = F.lit(prior).cast("timestamp") - F.expr(f"INTERVAL {WATERMARK_DAYS} DAYS")
-            late = F.col("pickup") < watermark
-        flagged = counted.withColumn("is_late", late).withColumn("epoch", F.lit(epoch_id))
-        flagged = flagged.checkpoint(eager=True)
+        counted = batch.select("source_file", "tpep_pickup_datetime", "file", "landed", pickup.alias("pickup")) \
+            .where(F.col("pickup").isNotNull() & F.year("pickup").between(*silver.SILVER_YEARS)) \
+            .checkpoint(eager=True)
+        earlier = Window.orderBy("landed", "file").rowsBetween(Window.unboundedPreceding, -1)
+        latest_before = F.greatest(F.max("latest").over(earlier), F.lit(prior).cast("timestamp"))
+        marks = (counted.groupBy("landed", "file").agg(F.max("pickup").alias("latest"))
+                 .select("file", (latest_before - F.expr(f"INTERVAL {WATERMARK_DAYS} DAYS")).alias("watermark")))
+        late = F.coalesce(F.col("pickup") < F.col("watermark"), F.lit(False))
+        flagged = (counted.join(F.broadcast(marks), "file")  # a row per file of the batch
+                   .select("source_file", "tpep_pickup_datetime", "pickup", late.alias("is_late"),
+                           F.lit(epoch_id).alias("epoch")).checkpoint(eager=True))
+
         def w(df: DataFrame, path: str) -> None:
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("epoch").parquet(path))
@@ -174,8 +175,9 @@ def _late_rows_sink(state_root: str):
 
 
 def late_data_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    lines = _read_files(spark, landing, LANDED_SCHEMA)
+                     available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    lines = _read_files(spark, landing, LANDED_SCHEMA, files_per_batch).select(
+        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("landed"))
     writer = (lines.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(_late_rows_sink(state_root)))
     return _run(writer, available_now)
