@@ -90,8 +90,8 @@ def merge_batch(lake: Lakehouse, lines: DataFrame, files: list[str]) -> DataFram
         present = (lake.read(SILVER_LAYER, SILVER_TABLE)
                    .where(F.col("pickup_datetime").between(F.lit(span["a"]), F.lit(span["b"])))
                    .select("trip_id"))
-        # stored before the append, which changes the files that the join reads
-        inserted = batch.join(present, "trip_id", "left_anti").checkpoint(eager=True)
+        # the table's files were listed when it was read, so the append's own do not count as present
+        inserted = batch.join(present, "trip_id", "left_anti")
     lake.write(inserted, SILVER_LAYER, SILVER_TABLE, mode="append")
     return batch
 

@@ -202,3 +202,23 @@ def test_a_long_backlog_is_merged_in_few_growing_batches(spark):
     assert sum(batches, []) == names
     assert [len(b) for b in batches] == [3, 9, 36, 144, 576, 232]
     assert file_batches(deliveries, lines, 3, set(names[:990])) == [names[990:]]
+
+
+def test_a_merged_batch_is_stored_once_beside_silver(spark, monkeypatch):
+    from taxilake.plans.incremental import merge_batch
+    from taxilake.sources.lakehouse import Lakehouse
+    from taxilake.sources.layouts import ZONE
+
+    # made-up trips, one per file but for the last two files, which share one
+    values = {"VendorID": "1", "tpep_dropoff_datetime": "2019-03-04 09:00:00", "trip_distance": "2.5", "total_amount": "10"}
+    rows = [(name, *({**values, "tpep_pickup_datetime": f"2019-03-04 08:0{minute}:00"}.get(f) for f in ZONE.fields))
+            for name, minute in (("a", 1), ("b", 2), ("c", 2))]
+    lines = spark.createDataFrame(rows, "source_file string, " + ", ".join(f"`{f}` string" for f in ZONE.fields))
+    lake = Lakehouse.in_state_root(spark, "tests")
+    kind, stored = type(lines), []
+    checkpoint = kind.checkpoint
+    monkeypatch.setattr(kind, "checkpoint", lambda self, *a, **k: stored.append(1) or checkpoint(self, *a, **k))
+    for files in (["a", "b"], ["b", "c"], ["c"]):
+        merge_batch(lake, lines, files)
+    assert len(stored) == 3
+    assert lake.read("silver", "silver_trips").count() == 2
