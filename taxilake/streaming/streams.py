@@ -154,11 +154,12 @@ def _late_rows_sink(state_root: str):
         earlier = Window.orderBy("landed", "file").rowsBetween(Window.unboundedPreceding, -1)
         latest_before = F.greatest(F.max("latest").over(earlier), F.lit(prior).cast("timestamp"))
         marks = (counted.groupBy("landed", "file").agg(F.max("pickup").alias("latest"))
-                 .select("file", (latest_before - F.expr(f"INTERVAL {WATERMARK_DAYS} DAYS")).alias("watermark")))
+                 .select("file", "latest", (latest_before - F.expr(f"INTERVAL {WATERMARK_DAYS} DAYS")).alias("watermark"))
+                 .checkpoint(eager=True))
         late = F.coalesce(F.col("pickup") < F.col("watermark"), F.lit(False))
         flagged = (counted.join(F.broadcast(marks), "file")  # a row per file of the batch
                    .select("source_file", "tpep_pickup_datetime", "pickup", late.alias("is_late"),
-                           F.lit(epoch_id).alias("epoch")).checkpoint(eager=True))
+                           F.lit(epoch_id).alias("epoch")))
 
         def w(df: DataFrame, path: str) -> None:
             (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -167,7 +168,7 @@ def _late_rows_sink(state_root: str):
         w(flagged.groupBy("epoch", F.to_date("pickup").alias("pickup_date"))
           .agg(F.count_if(~F.col("is_late")).alias("on_time_rows"),
                F.count_if(F.col("is_late")).alias("late_rows")), counts_path)
-        latest = flagged.agg(F.max("pickup").alias("m")).first()["m"]
+        latest = marks.agg(F.max("latest").alias("m")).first()["m"]
         running = max([x for x in (prior, latest) if x is not None], default=None)
         state = spark.createDataFrame([(epoch_id, running)], "epoch long, max_pickup timestamp")
         w(state, state_path)
@@ -176,8 +177,9 @@ def _late_rows_sink(state_root: str):
 
 def late_data_stream(spark: SparkSession, landing: str, state_root: str, checkpoint: str,
                      available_now: bool = True, files_per_batch: int = FILES_PER_BATCH) -> StreamingQuery:
+    # only what the sink uses: it gets a batch as rows already read, so columns are not pruned there
     lines = _read_files(spark, landing, LANDED_SCHEMA, files_per_batch).select(
-        "*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("landed"))
+        "source_file", "tpep_pickup_datetime", F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("landed"))
     writer = (lines.writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(_late_rows_sink(state_root)))
     return _run(writer, available_now)

@@ -42,3 +42,15 @@ def test_a_backlog_reaches_bronze_in_one_batch(spark, landing):
     bronze = spark.read.parquet(f"{landing}/bronze")
     assert bronze.count() == sum(map(len, PICKUPS))
     assert bronze.select("ingestion_timestamp").distinct().count() == 1
+
+
+def test_late_rows_are_found_without_reading_the_other_fields(spark, landing, monkeypatch):
+    seen = []
+    monkeypatch.setattr(streams, "_late_rows_sink", lambda root: lambda batch, epoch: seen.append(set(batch.columns)))
+    streams.late_data_stream(spark, f"{landing}/landing", f"{landing}/state", f"{landing}/chk").awaitTermination()
+    assert seen == [{"source_file", "tpep_pickup_datetime", "file", "landed"}]
+
+
+def test_stream_state_is_written_without_looking_keys_up_again(spark):
+    configure_session(spark)
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
