@@ -13,6 +13,11 @@ SESSION_SETTINGS = {
     # Stream state grows with the trips seen, so it lives on disk.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the stored keys would look each one up once more before it is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Parsing a line makes long methods, which the JVM interprets from this many bytes of code on;
+    # beyond it Spark is to generate shorter ones.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
