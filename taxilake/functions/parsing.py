@@ -66,7 +66,7 @@ def parse_time(c: Column | str) -> Column:
     give NULL. The session time zone must be UTC.
     """
     t = _col(c)
-    return F.when(t.rlike(TIME_PATTERN), F.try_to_timestamp(t, F.lit(TIME_FORMAT)))
+    return F.when(t.rlike(TIME_PATTERN), t.try_cast("timestamp"))
 
 
 def strict(parsed: Column, raw: Column | str, name: str) -> Column:

@@ -162,7 +162,9 @@ def raw_trip_key(vendor_raw: str, parts: tuple[str, ...], types: dict) -> F.Colu
     cols = [F.col(vendor_raw)]
     for p in parts:
         src, kind = types[p]
-        cols.append(as_hash_text(typed(src, kind), KIND_TYPES[kind]))
+        value = typed(src, kind)
+        # only times written as the hash wants them are valid, so their text serves as it is
+        cols.append(F.when(value.isNotNull(), F.col(src)) if kind == "timestamp" else as_hash_text(value, KIND_TYPES[kind]))
     return content_hash(cols)
 
 
