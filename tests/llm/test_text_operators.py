@@ -304,6 +304,27 @@ def test_byte_bpe_matches_the_library(spark, docs):
     assert bpe.encode_documents(empty(spark), path).count() == 0
 
 
+def test_short_pre_tokens_merge_side_by_side(monkeypatch):
+    """Many words take few turns of the queue, and long ones among them keep their place."""
+    import tiktoken
+
+    ranks = bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    library = tiktoken.Encoding("own", pat_str=bpe.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    rng = random.Random(5)
+    words = ["".join(rng.choices("aaabehinorst", k=rng.randint(1, 14))) for _ in range(20_000)]
+    turns, pop = [], bpe.RankQueue.pop
+    monkeypatch.setattr(bpe.RankQueue, "pop", lambda queue: turns.append(1) or pop(queue))
+
+    def same(words):
+        ids, counts = bpe.Encoder(ranks).encode([w.encode() for w in words])
+        want = [library.encode_ordinary(w) for w in words]
+        return ids.tolist() == [i for w in want for i in w] and counts.tolist() == [len(w) for w in want]
+
+    assert same(words)
+    assert len(turns) < len(words) / 20
+    assert same(["then", "a" * 700, "", "other", "the" * 300])
+
+
 def test_words_hash_apart():
     assert len(set(hash_words([w.encode() for w in WORDS]).tolist())) == len(WORDS)
 
