@@ -17,11 +17,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from taxilake.llm.tokens import hash_words, run_starts, text_chunks
+from taxilake.session import state_root
 
 WORD_BITS, CHAR_BITS = 18, 16
 #: Labelled rows a model is fitted on at most.
 SAMPLE_ROWS = 8_000
 _FIT_ROWS = 500  # of the sample, taken at a time to bound the driver's memory
+_SAMPLE_PARTS = 16
 
 
 @dataclass(frozen=True)
@@ -129,8 +131,11 @@ def gather(sample: DataFrame, featurize: Featurize) -> list:
                     [part.column(0), part.column(2), cut(keys.astype(np.int32)), cut(values)],
                     names=["id", "grade", "features", "values"])
 
+    state_root(sample.sparkSession)
     rows = sample.mapInArrow(run, f"id {sample.schema['id'].dataType.simpleString()}, grade int, "
-                                  "features binary, values binary").collect()
+                                  "features binary, values binary")
+    # stored first and then read part by part: the driver's JVM never holds the whole sample
+    rows = rows.repartition(_SAMPLE_PARTS).checkpoint().toLocalIterator()
     return sorted(rows, key=lambda r: (r["id"], bytes(r["features"])))
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from taxilake.llm import bpe, chat, near_dedup, ngram_lm, packing, quality_rules, site_quality, token_files, toxicity
-from taxilake.llm.linear import labelled_sample
+from taxilake.llm.linear import gather, labelled_sample, words_and_chars
 from taxilake.llm.tokens import hash_words
 
 WORDS = [f"w{i}" for i in range(60)]
@@ -325,6 +325,19 @@ def test_short_pre_tokens_merge_side_by_side(monkeypatch):
     assert same(["then", "a" * 700, "", "other", "the" * 300])
 
 
+def test_a_labelled_sample_reaches_the_driver_in_parts(spark, monkeypatch):
+    texts = [(i, f"{WORDS[i % len(WORDS)]} and {i}", i % 2) for i in range(60)]
+    sample = spark.createDataFrame(texts, "id long, text string, grade int")
+
+    def whole(df):
+        raise AssertionError("the sample was collected as a whole")
+
+    monkeypatch.setattr(type(sample), "collect", whole)
+    rows = gather(sample, words_and_chars)
+    assert [(r["id"], r["grade"]) for r in rows] == [(i, grade) for i, _, grade in texts]
+    assert all(len(r["features"]) == len(r["values"]) > 0 for r in rows)
+
+
 def test_words_hash_apart():
     assert len(set(hash_words([w.encode() for w in WORDS]).tolist())) == len(WORDS)
 
