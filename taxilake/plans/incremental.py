@@ -83,23 +83,29 @@ def merge_batch(lake: Lakehouse, lines: DataFrame, files: list[str]) -> DataFram
     """Merge the lines of ``files`` into silver; return the batch's trips, new or not (stored)."""
     picked = lines.where(F.col("source_file").isin(*files)).drop("source_file")
     batch = silver.silver_trips(picked).checkpoint(eager=True)
-    inserted = batch
-    if lake.exists(SILVER_LAYER, SILVER_TABLE):
-        # a trip's id holds its pickup time, so its repeats lie in the batch's own span
-        span = batch.agg(F.min("pickup_datetime").alias("a"), F.max("pickup_datetime").alias("b")).first()
-        present = (lake.read(SILVER_LAYER, SILVER_TABLE)
-                   .where(F.col("pickup_datetime").between(F.lit(span["a"]), F.lit(span["b"])))
-                   .select("trip_id"))
-        # the table's files were listed when it was read, so the append's own do not count as present
-        inserted = batch.join(present, "trip_id", "left_anti")
-    lake.write(inserted, SILVER_LAYER, SILVER_TABLE, mode="append")
+    if not lake.exists(SILVER_LAYER, SILVER_TABLE):
+        lake.write(batch, SILVER_LAYER, SILVER_TABLE, mode="append")
+        return batch
+    # a trip's id holds its pickup time, so its repeats lie in the batch's own span
+    span = batch.agg(F.min("pickup_datetime").alias("a"), F.max("pickup_datetime").alias("b")).first()
+    # the table's files were listed when it was read, so the append's own do not count as present
+    present = (lake.read(SILVER_LAYER, SILVER_TABLE)
+               .where(F.col("pickup_datetime").between(F.lit(span["a"]), F.lit(span["b"])))
+               .select("trip_id"))
+    # few trips come twice: looking those up by id alone spares a shuffle of all other columns
+    repeated = batch.select("trip_id").join(present, "trip_id", "left_semi").persist()
+    try:
+        inserted = batch.join(broadcast_if_small(repeated), "trip_id", "left_anti")
+        lake.write(inserted, SILVER_LAYER, SILVER_TABLE, mode="append")
+    finally:
+        repeated.unpersist()
     return batch
 
 
 def record_merged(lake: Lakehouse, files: list[str]) -> None:
     """Note ``files`` as merged, once everything that follows from them is stored."""
-    ledger = lake.spark.createDataFrame([(f,) for f in files], "source_file string") \
-        .withColumn("merged_at", F.current_timestamp())
+    ledger = lake.spark.range(1, numPartitions=1).select(F.explode(F.lit(files)).alias("source_file"),
+                                                         F.current_timestamp().alias("merged_at"))
     lake.write(ledger, SILVER_LAYER, LEDGER_TABLE, mode="append")
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+# Splits of a large scan for each core: parsing is slow, and with one each a late one leaves the others idle.
+SPLITS_PER_CORE = 4
 # Times in the raw files carry no zone and are read as UTC wall-clock.
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -22,9 +24,11 @@ SESSION_SETTINGS = {
 
 
 def configure_session(spark: SparkSession) -> SparkSession:
-    """Pin the session to UTC and keep adaptive execution on."""
+    """Pin the session to UTC, keep adaptive execution on and spread scans over the cores."""
     for key, value in SESSION_SETTINGS.items():
         spark.conf.set(key, value)
+    splits = SPLITS_PER_CORE * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.files.minPartitionNum", str(splits))
     return spark
 
 
